@@ -81,7 +81,7 @@ def _norm(v):
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return dt.datetime.combine(v, dt.time()).isoformat()
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):

@@ -122,8 +122,30 @@ def committed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
 
 
 def new_attempt_dir(stage_dir: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{stage_dir}/attempt={stamp}-{uuid.uuid4().hex[:8]}"
+    """A fresh attempt folder whose name sorts after every earlier attempt."""
+    return f"{stage_dir}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def batch_done(spark: SparkSession, table_dir: str, batch_id: str) -> bool:
+    """True when ``batch_id`` was already applied to the table at ``table_dir``."""
+    return exists(spark, f"{table_dir}/_batches/{batch_id}")
+
+
+def mark_batch_done(spark: SparkSession, table_dir: str, batch_id: str, version: str) -> None:
+    """Record that ``batch_id`` produced ``version`` (written after the version commits)."""
+    if not batch_done(spark, table_dir, batch_id):
+        write_text(spark, f"{table_dir}/_batches/{batch_id}", version)
+
+
+def commit_version(spark: SparkSession, table_dir: str, df: DataFrame,
+                   partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the table's next committed version and return its folder."""
+    target = new_attempt_dir(table_dir)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return target
 
 
 def materialize(
