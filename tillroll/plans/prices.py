@@ -17,28 +17,7 @@ from tillroll.operators import arima
 from tillroll.operators import prices as pops
 from tillroll.operators import timeseries as ts
 from tillroll.sources import store, tables
-
-
-def upsert_bars(spark: SparkSession, table_dir: str, deliveries: DataFrame,
-                batch_id: str | None = None) -> DataFrame:
-    """Merge ``deliveries`` into the stored bars table; an older version never wins.
-
-    The merge keeps, per (symbol, date), the bar with the greatest
-    ``loaded_at`` across the stored table and the deliveries, so applying a
-    batch twice, or batches in another order, gives the same table. A batch
-    id that was already applied is skipped. Each merge commits a new
-    version of the table.
-    """
-    current = store.committed_attempt(spark, table_dir)
-    if batch_id is not None and store.batch_done(spark, table_dir, batch_id) and current:
-        return spark.read.parquet(current)
-    merged = deliveries.select(*[F.col(c) for c in deliveries.columns])
-    if current:
-        merged = spark.read.parquet(current).unionByName(merged)
-    version = store.commit_version(spark, table_dir, pops.latest_price_bars(merged))
-    if batch_id is not None:
-        store.mark_batch_done(spark, table_dir, batch_id, version)
-    return spark.read.parquet(version)
+from tillroll.streaming.merge import upsert_bars
 
 
 class PriceStages:

@@ -121,26 +121,39 @@ def committed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     return None
 
 
-def new_attempt_dir(stage_dir: str) -> str:
-    """A fresh attempt folder whose name sorts after every earlier attempt."""
-    return f"{stage_dir}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_attempt_dir(stage_dir: str, tag: str | None = None) -> str:
+    """A fresh attempt folder whose name sorts after every earlier attempt.
 
+    ``tag`` (letters, digits, ``.``, ``_`` and ``-``) ends the folder name;
+    versioned tables use it to record which batch produced a version.
+    """
+    suffix = tag if tag else uuid.uuid4().hex[:8]
+    return f"{stage_dir}/attempt={time.time_ns():020d}-{suffix}"
+
+
+def committed_tags(spark: SparkSession, table_dir: str) -> set[str]:
+    """Tags of every committed version of a versioned table."""
+    tags = set()
+    for name in list_children(spark, table_dir):
+        if name.startswith("attempt=") and exists(spark, f"{table_dir}/{name}/{SUCCESS}"):
+            tags.add(name.split("-", 1)[1])
+    return tags
 
-def batch_done(spark: SparkSession, table_dir: str, batch_id: str) -> bool:
-    """True when ``batch_id`` was already applied to the table at ``table_dir``."""
-    return exists(spark, f"{table_dir}/_batches/{batch_id}")
 
+def batch_done(spark: SparkSession, table_dir: str, batch_id: str) -> bool:
+    """True when a committed version of the table was produced by ``batch_id``.
 
-def mark_batch_done(spark: SparkSession, table_dir: str, batch_id: str, version: str) -> None:
-    """Record that ``batch_id`` produced ``version`` (written after the version commits)."""
-    if not batch_done(spark, table_dir, batch_id):
-        write_text(spark, f"{table_dir}/_batches/{batch_id}", version)
+    The version folder and its commit marker are the only record, so a
+    batch is either fully applied or not applied at all.
+    """
+    return batch_id in committed_tags(spark, table_dir)
 
 
 def commit_version(spark: SparkSession, table_dir: str, df: DataFrame,
+                   batch_id: str | None = None,
                    partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the table's next committed version and return its folder."""
-    target = new_attempt_dir(table_dir)
+    target = new_attempt_dir(table_dir, batch_id)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -148,6 +161,12 @@ def commit_version(spark: SparkSession, table_dir: str, df: DataFrame,
     return target
 
 
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Newest committed version of a versioned table, or None when it has none."""
+    done = committed_attempt(spark, table_dir)
+    return spark.read.parquet(done) if done else None
+
+
 def materialize(
     spark: SparkSession,
     stage_dir: str,
