@@ -78,20 +78,26 @@ def _roots_ok(coef: np.ndarray, sign: float) -> bool:
 
 
 def css_residuals(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, mu: float) -> np.ndarray:
-    """Conditional residuals of an ARMA(p, q) with mean ``mu``; the first p are dropped."""
+    """Conditional residuals of an ARMA(p, q) with mean ``mu``; the first p are dropped.
+
+    The AR part is vectorized; only the MA recursion loops.
+    """
     p, q = len(phi), len(theta)
-    z = (w - mu).tolist()
-    e = [0.0] * len(z)
-    ph, th = phi.tolist(), theta.tolist()
-    for t in range(p, len(z)):
-        v = z[t]
-        for i in range(p):
-            v -= ph[i] * z[t - 1 - i]
-        for j in range(q):
-            if t - 1 - j >= 0:
-                v -= th[j] * e[t - 1 - j]
+    z = w - mu
+    n = len(z)
+    a = z[p:].copy()
+    for i in range(p):
+        a -= phi[i] * z[p - 1 - i:n - 1 - i]
+    if q == 0:
+        return a
+    th = theta.tolist()
+    e = a.tolist()
+    for t in range(len(e)):
+        v = e[t]
+        for j in range(min(q, t)):
+            v -= th[j] * e[t - 1 - j]
         e[t] = v
-    return np.asarray(e[p:])
+    return np.asarray(e)
 
 
 def nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 400, tol: float = 1e-8):

@@ -4,16 +4,13 @@ Inputs are long tables keyed by ``symbol`` and ordered by ``date``; every
 computation is per symbol, so the work partitions by symbol and a series
 never affects another.
 
-- Autocorrelation runs in the JVM with higher-order array functions on each
-  series' value array (one shuffle by symbol).
 - Conditional least-squares AR(1) is ``regr_*`` aggregates over lagged pairs.
 - Exact maximum-likelihood AR(1) reduces each series to a few sufficient
   statistics with one aggregation, then maximizes the profile likelihood
   over phi with a coarse-to-fine grid, all as column arithmetic.
 - Forecasts, intervals and accuracy are closed forms and aggregates.
-- Partial autocorrelation and the ADF regression use small NumPy kernels:
-  a vectorized UDF on the autocorrelation arrays, and a grouped pandas
-  function per series for the regression.
+- The correlogram (ACF and PACF) and the ADF regression are small NumPy
+  kernels in grouped pandas functions, one series at a time.
 """
 
 from __future__ import annotations
@@ -26,7 +23,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark import cloudpickle
 
 # Ship this module's kernels to Python workers by value, so workers need not
@@ -52,53 +48,17 @@ ADF_CRITICAL_VALUES = (
 )
 
 
-def series_arrays(df: DataFrame, value: str, time_col: str = "date") -> DataFrame:
-    """One row per symbol with its values in time order (``x``) and their count ``n``.
-
-    A series holds one value per trading day, so its array is bounded by
-    the calendar span, not by the size of the table.
-    """
-    ordered = df.groupBy("symbol").agg(
-        F.array_sort(F.collect_list(F.struct(F.col(time_col).alias("t"), F.col(value).alias("v")))).alias("_s")
-    )
-    return ordered.select("symbol", F.expr("transform(_s, e -> e.v)").alias("x")).withColumn(
-        "n", F.size("x")
-    )
-
-
-def autocorrelation_arrays(series: DataFrame, value: str = "adj_close") -> DataFrame:
-    """Per symbol: ``n``, and ``acf`` for lags 1..min(n-1, floor(10 log10 n)).
-
-    ``r[k] = sum_{t>k} z[t] z[t-k] / sum_t z[t]^2`` with ``z = x - mean(x)``;
-    null for a constant series.
-    """
-    arr = (
-        series_arrays(series.where(F.col(value).isNotNull()), value)
-        .where(F.col("n") >= 2)
-        .withColumn("mu", F.expr("aggregate(x, 0D, (a, v) -> a + v) / n"))
-        .withColumn("den", F.expr("aggregate(x, 0D, (a, v) -> a + (v - mu) * (v - mu))"))
-        .withColumn("lags", F.expr("CAST(least(n - 1, floor(10 * log10(n))) AS INT)"))
-    )
-    acf = F.expr(
-        """
-        transform(sequence(1, lags), k ->
-          CASE WHEN array_min(x) = array_max(x) THEN CAST(NULL AS DOUBLE)
-          ELSE aggregate(sequence(k + 1, n), 0D,
-                         (a, t) -> a + (element_at(x, t) - mu) * (element_at(x, t - k) - mu)) / den
-          END)
-        """
-    )
-    return arr.select("symbol", "n", acf.alias("acf"))
-
-
-def autocorrelation(series: DataFrame, value: str = "adj_close") -> DataFrame:
-    """Sample autocorrelation per symbol and lag with the 95 percent bound 1.96 / sqrt(n)."""
-    arrays = autocorrelation_arrays(series, value)
-    return arrays.select(
-        "symbol",
-        F.posexplode("acf").alias("_i", "acf"),
-        (F.lit(1.96) / F.sqrt("n")).alias("bound"),
-    ).select("symbol", (F.col("_i") + 1).cast("int").alias("lag"), "acf", "bound")
+def sample_acf(x: np.ndarray) -> np.ndarray:
+    """``r[1..L]`` with ``L = min(n - 1, floor(10 log10 n))``; NaN for a constant series."""
+    n = len(x)
+    lags = min(n - 1, int(math.floor(10 * math.log10(n))))
+    if lags < 1:
+        return np.empty(0)
+    if np.ptp(x) == 0:
+        return np.full(lags, np.nan)
+    z = x - x.mean()
+    full = np.correlate(z, z, mode="full")[n - 1:]
+    return full[1:lags + 1] / full[0]
 
 
 def durbin_levinson(r: np.ndarray) -> np.ndarray:
@@ -123,25 +83,47 @@ def durbin_levinson(r: np.ndarray) -> np.ndarray:
     return pacf
 
 
-PACF_SCHEMA = "symbol string, lag int, pacf double, bound double"
+CORRELOGRAM_SCHEMA = "symbol string, lag int, acf double, pacf double, bound double"
 
 
-def partial_autocorrelation(series: DataFrame, value: str = "adj_close") -> DataFrame:
-    """Sample partial autocorrelation per symbol and lag (Durbin-Levinson on the ACF).
+def correlogram(series: DataFrame, value: str = "adj_close") -> DataFrame:
+    """ACF and PACF per symbol and lag, with the 95 percent bound 1.96 / sqrt(n).
 
-    The autocorrelations come from ``autocorrelation`` (JVM side); the
-    recursion runs per symbol on its L autocorrelations only.
+    One shuffle brings each symbol's non-null values together (a series is
+    bounded by its calendar span); the lag products run in NumPy, O(n L)
+    per series. Symbols with fewer than two values give no rows.
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("lag")
-        pacf = durbin_levinson(pdf["acf"].to_numpy(dtype=float))
+        x = pdf.sort_values("date")["v"].to_numpy(dtype=float)
+        r = sample_acf(x) if len(x) >= 2 else np.empty(0)
+        p = durbin_levinson(r)
+        lags = np.arange(1, len(r) + 1, dtype="int32")
+
+        def clean(a):
+            return [None if not np.isfinite(v) else float(v) for v in a]
+
         return pd.DataFrame({
-            "symbol": pdf["symbol"].to_numpy(), "lag": pdf["lag"].to_numpy(),
-            "pacf": [None if not np.isfinite(v) else float(v) for v in pacf],
-            "bound": pdf["bound"].to_numpy(),
+            "symbol": [pdf["symbol"].iloc[0]] * len(r), "lag": lags,
+            "acf": clean(r), "pacf": clean(p),
+            "bound": [1.96 / math.sqrt(len(x))] * len(r),
         })
 
-    return autocorrelation(series, value).groupBy("symbol").applyInPandas(run, PACF_SCHEMA)
+    rows = series.where(F.col(value).isNotNull()).select("symbol", "date", F.col(value).alias("v"))
+    return rows.groupBy("symbol").applyInPandas(run, CORRELOGRAM_SCHEMA)
+
+
+def autocorrelation(series: DataFrame, value: str = "adj_close") -> DataFrame:
+    """Sample autocorrelation per symbol and lag with its 95 percent bound.
+
+    ``r[k] = sum_{t>k} z[t] z[t-k] / sum_t z[t]^2`` with ``z = x - mean(x)``
+    (not the correlation of x with its lag); null for a constant series.
+    """
+    return correlogram(series, value).select("symbol", "lag", "acf", "bound")
+
+
+def partial_autocorrelation(series: DataFrame, value: str = "adj_close") -> DataFrame:
+    """Sample partial autocorrelation per symbol and lag (Durbin-Levinson on the ACF)."""
+    return correlogram(series, value).select("symbol", "lag", "pacf", "bound")
 
 
 # ---------------------------------------------------------------- ADF test

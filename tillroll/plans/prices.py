@@ -84,6 +84,12 @@ def validate_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
+def quarantined_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest bars that fail validation, each with the rules it failed."""
+    _, bad = PriceStages(spark, data_dir).validated
+    return bad
+
+
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return pops.price_history(PriceStages(spark, data_dir).latest)
 
@@ -187,6 +193,16 @@ SELECT * FROM ({LATEST_PRICE_BARS_SQL}) b
 WHERE open > 0 AND high > 0 AND low > 0 AND close > 0 AND high >= low
 """
 
+QUARANTINED_PRICE_BARS_SQL = f"""
+SELECT *, CASE
+    WHEN (open <= 0 OR high <= 0 OR low <= 0 OR close <= 0) AND high < low
+      THEN 'non_positive_price,high_below_low'
+    WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive_price'
+    ELSE 'high_below_low' END AS failed_rule
+FROM ({LATEST_PRICE_BARS_SQL}) b
+WHERE NOT (open > 0 AND high > 0 AND low > 0 AND close > 0 AND high >= low)
+"""
+
 PRICE_HISTORY_SQL = f"""
 SELECT symbol, date, open, high, low, close, volume, adj_close FROM ({LATEST_PRICE_BARS_SQL}) b
 WHERE date >= DATE '2019-01-01' AND date < DATE '2021-01-01'

@@ -635,3 +635,11 @@ LEFT JOIN amount_match a
 """
 
 INGEST_INVOICE_LINES_SQL = "SELECT * FROM invoice_lines"
+
+INCOMPLETE_LINES_REPORT_SQL = """
+SELECT count(*) FILTER (WHERE quantity IS NULL OR unit_price IS NULL) AS n_incomplete,
+       count(*) FILTER (WHERE quantity IS NULL) AS n_missing_quantity,
+       count(*) FILTER (WHERE unit_price IS NULL) AS n_missing_price,
+       count(*) AS n_lines
+FROM invoice_lines
+"""

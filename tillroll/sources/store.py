@@ -69,8 +69,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+# Optional session setting that places the stage store somewhere else.
+STORE_ROOT_CONF = "spark.tillroll.storeRoot"
+
+
 def store_root(spark: SparkSession) -> str:
-    """Shared folder for stored stages: ``<spark.checkpoint.dir>/tillroll``."""
+    """Shared folder for stored stages.
+
+    ``spark.tillroll.storeRoot`` when set, else ``<spark.checkpoint.dir>/tillroll``.
+    """
+    explicit = spark.conf.get(STORE_ROOT_CONF, None)
+    if explicit:
+        return explicit.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
