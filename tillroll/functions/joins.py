@@ -62,6 +62,10 @@ def dense_index(
     same partitioning; only one row per partition reaches a single task.
     """
     spark = keys.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        from tillroll.sources.store import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         keys.repartitionByRange(n, *order)

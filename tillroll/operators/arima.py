@@ -136,13 +136,36 @@ def nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 400, tol: flo
     return simplex[i], values[i]
 
 
-def fit_arma_css(w: np.ndarray, p: int, q: int, constant: bool) -> dict | None:
-    """CSS fit of ARMA(p, q) (with a mean when ``constant``); None if it fails."""
-    n_eff = len(w) - p
+def _ar_ols(w: np.ndarray, p: int, constant: bool, start: int):
+    """Closed-form CSS fit of a pure AR(p) over t >= start: least squares on lags."""
+    n = len(w)
+    cols = [w[start - 1 - i:n - 1 - i] for i in range(p)]
+    if constant:
+        cols.append(np.ones(n - start))
+    if not cols:
+        return np.zeros(0), 0.0
+    X = np.column_stack(cols)
+    beta, *_ = np.linalg.lstsq(X, w[start:], rcond=None)
+    phi = beta[:p]
+    c = beta[p] if constant else 0.0
+    denom = 1.0 - phi.sum()
+    mu = c / denom if constant and denom != 0 else 0.0
+    return phi, float(mu)
+
+
+def fit_arma_css(w: np.ndarray, p: int, q: int, constant: bool, cond: int = 0) -> dict | None:
+    """CSS fit of ARMA(p, q) (with a mean when ``constant``); None if it fails.
+
+    The sum of squares runs over ``t >= max(p, cond)``, so models compared
+    with the same ``cond`` are scored on the same observations. Pure AR
+    models are solved by least squares; models with MA terms start the
+    Nelder-Mead search from the AR solution with zero MA terms.
+    """
+    start = max(p, cond)
+    n_eff = len(w) - start
     k = p + q + int(constant) + 1
     if n_eff - k - 1 <= 0:
         return None
-    mean0 = float(w.mean()) if constant else 0.0
 
     def unpack(x):
         phi, theta = x[:p], x[p:p + q]
@@ -153,11 +176,19 @@ def fit_arma_css(w: np.ndarray, p: int, q: int, constant: bool) -> dict | None:
         phi, theta, mu = unpack(x)
         if not (_roots_ok(phi, -1.0) and _roots_ok(theta, 1.0)):
             return 1e300
-        e = css_residuals(w, phi, theta, mu)
+        e = css_residuals(w, phi, theta, mu)[start - p:]
         return float(e @ e)
 
-    x0 = np.concatenate((np.zeros(p + q), [mean0] if constant else []))
-    x, value = nelder_mead(sse, x0)
+    phi0, mu0 = _ar_ols(w, p, constant, start)
+    if not constant:
+        mu0 = 0.0
+    elif not np.isfinite(mu0) or p == 0:
+        mu0 = float(w.mean())
+    x0 = np.concatenate((phi0, np.zeros(q), [mu0] if constant else []))
+    if q == 0:
+        x, value = x0, sse(x0)
+    else:
+        x, value = nelder_mead(sse, x0)
     if not np.isfinite(value) or value >= 1e299 or value <= 0:
         return None
     phi, theta, mu = unpack(x)
@@ -165,7 +196,8 @@ def fit_arma_css(w: np.ndarray, p: int, q: int, constant: bool) -> dict | None:
     loglik = -0.5 * n_eff * (math.log(2 * math.pi * sigma2) + 1)
     aic = -2 * loglik + 2 * k
     aicc = aic + 2 * k * (k + 1) / (n_eff - k - 1)
-    return {"p": p, "q": q, "constant": constant, "phi": phi, "theta": theta, "mu": float(mu),
+    return {"p": p, "q": q, "constant": constant, "phi": np.asarray(phi, dtype=float),
+            "theta": np.asarray(theta, dtype=float), "mu": float(mu),
             "sigma2": sigma2, "loglik": loglik, "aic": aic, "aicc": aicc}
 
 
@@ -177,7 +209,7 @@ def stepwise_search(w: np.ndarray, d: int, max_p: int = 5, max_q: int = 5) -> di
     def fit(p, q, c):
         key = (p, q, c)
         if key not in tried:
-            tried[key] = fit_arma_css(w, p, q, c)
+            tried[key] = fit_arma_css(w, p, q, c, cond=max_p)
         return tried[key]
 
     starts = [(2, 2, allow_constant), (0, 0, allow_constant), (1, 0, allow_constant),

@@ -140,14 +140,16 @@ def approx_profile_columns(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 def build_invoices(clean: DataFrame) -> DataFrame:
     """Roll cleaned lines up to one row per (invoice, status, customer, country).
 
-    One shuffle on the invoice key: Spark plans the single distinct count
-    (``line_items``) by partially aggregating on (key, stock_code) first.
+    One shuffle on the invoice key. The distinct code count is the size of
+    the invoice's code set, which map-side partial aggregation already
+    deduplicates (a set is bounded by the catalogue); a ``count(DISTINCT)``
+    would add a second shuffle on (key, stock_code).
     """
     return (
         clean.groupBy(*INVOICE_KEY)
         .agg(
             F.max("invoice_date").alias("invoice_date"),
-            F.count_distinct("stock_code").alias("line_items"),
+            F.size(F.collect_set("stock_code")).cast("bigint").alias("line_items"),
             F.sum("quantity").cast("bigint").alias("item_quantity"),
             _sum_or_null(line_amount()).cast(AMOUNT_TYPE).alias("invoice_amount"),
         )
@@ -534,8 +536,9 @@ def revenue_pareto(goods: DataFrame, k: int = 100) -> DataFrame:
 
     Per (code, description): amount, quantity, unweighted mean price and the
     share of the grand total rounded to 2 places; running amount and running
-    share in rank order. The grand total is a one-row aggregate joined by
-    broadcast. Rows ranked at most ``k`` are a prefix of the rank order, so
+    share in rank order. The grand total is a scalar subquery (one partial
+    aggregate per partition, no join). Rows ranked at most ``k`` are a
+    prefix of the rank order, so
     the running sums are taken after the rank filter, on at most ``k`` rows
     plus ties, in one partition.
     """
@@ -544,18 +547,17 @@ def revenue_pareto(goods: DataFrame, k: int = 100) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("sales_quantity"),
         F.avg(F.col("unit_price").cast("double")).alias("avg_price"),
     )
-    total = per_product.agg(F.sum("sales_amount").alias("_total"))
+    total = per_product.agg(F.sum("sales_amount")).scalar()
     order = [
         F.desc_nulls_last("sales_amount"), F.asc("stock_code"), F.asc_nulls_first("description")
     ]
     ranked = per_product.withColumn(
         "sales_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("sales_amount")))
     ).where(F.col("sales_rank") <= k)
-    with_share = ranked.crossJoin(F.broadcast(total)).withColumn(
+    with_share = ranked.withColumn(
         "pct_of_total",
         F.round(
-            F.try_divide(F.col("sales_amount").cast("double") * 100.0,
-                         F.col("_total").cast("double")),
+            F.try_divide(F.col("sales_amount").cast("double") * 100.0, total.cast("double")),
             2,
         ),
     )

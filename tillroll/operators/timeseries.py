@@ -227,6 +227,11 @@ def fit_ar1_css(split: DataFrame, value: str = "log_return") -> DataFrame:
     )
 
 
+# Coarse-to-fine search for the exact AR(1) phi: half-widths of the grids.
+GRID_STEPS = 400
+GRID_HALF_WIDTHS = (1.0, 0.005, 2.5e-5, 1.25e-7)
+
+
 def _ar1_stats(split: DataFrame, value: str) -> DataFrame:
     """Sufficient statistics of the exact AR(1) likelihood per symbol.
 
@@ -292,17 +297,18 @@ def fit_ar1(split: DataFrame, value: str = "log_return") -> DataFrame:
     """Exact maximum-likelihood AR(1) with a mean, per symbol.
 
     Maximizes ``-m/2 ln(S/m) + ln(1 - phi^2)/2`` with the mean profiled out
-    in closed form, on grids of width 2, 2e-3 and 2e-6 around the previous
-    best phi. Symbols with fewer than 3 values or a constant series get null
+    in closed form, on four grids of ``GRID_STEPS`` intervals, each
+    centred on the previous best phi and as wide as two of its steps (final
+    step about 6e-10). Symbols with fewer than 3 values or a constant series get null
     estimates and a ``status``.
     """
     stats = _ar1_stats(split, value)
     fittable = (F.col("m") >= 3) & ~F.col("constant")
-    work = stats.where(fittable)
-    work = _grid_search(work, F.lit(0.0), 1.0, 2000).withColumnRenamed("_best", "_p1")
-    work = _grid_search(work.drop("_best"), F.col("_p1"), 1e-3, 2000).withColumnRenamed("_best", "_p2")
-    work = _grid_search(work, F.col("_p2"), 1e-6, 2000).withColumnRenamed("_best", "phi")
-    mu, s, ll_prof = _profile_terms(F.col("phi"))
+    work = stats.where(fittable).withColumn("phi", F.lit(0.0))
+    for half_width in GRID_HALF_WIDTHS:
+        work = _grid_search(work.drop("_best"), F.col("phi"), half_width, GRID_STEPS)
+        work = work.drop("phi").withColumnRenamed("_best", "phi")
+    mu, s, _ = _profile_terms(F.col("phi"))
     fitted = work.select(
         "symbol",
         "phi",

@@ -209,17 +209,20 @@ def _apriori_sql(max_size: int) -> str:
               "GROUP BY item HAVING count(*) >= (SELECT m FROM minc))"]
     for k in range(2, max_size + 1):
         levels.append(
-            f"c{k} AS (SELECT list_append(p.items, s.last) AS items, s.last AS last "
+            f"c{k} AS MATERIALIZED (SELECT list_append(p.items, s.last) AS items, s.last AS last "
             f"FROM l{k - 1} p JOIN l1 s ON s.last > p.last), "
-            f"l{k} AS MATERIALIZED (SELECT c.items, c.last, count(*) AS freq FROM c{k} c JOIN b "
-            f"ON list_has_all(b.items, c.items) GROUP BY c.items, c.last "
-            f"HAVING count(*) >= (SELECT m FROM minc))"
+            f"l{k} AS MATERIALIZED (SELECT items, last, count(*) AS freq FROM ("
+            f"SELECT c.items, c.last, e.invoice_no FROM "
+            f"(SELECT items, last, unnest(items) AS item FROM c{k}) c "
+            f"JOIN exploded e ON e.item = c.item "
+            f"GROUP BY c.items, c.last, e.invoice_no HAVING count(*) = {k}) x "
+            f"GROUP BY items, last HAVING count(*) >= (SELECT m FROM minc))"
         )
     union = " UNION ALL ".join(f"SELECT items, freq FROM l{k}" for k in range(1, max_size + 1))
     return (
         f"WITH b AS MATERIALIZED ({INVOICE_BASKETS_SQL}), "
         "minc AS (SELECT ceil(0.025 * count(*)) AS m FROM b), "
-        "exploded AS (SELECT invoice_no, unnest(items) AS item FROM b), "
+        "exploded AS MATERIALIZED (SELECT invoice_no, unnest(items) AS item FROM b), "
         + ", ".join(levels)
         + f" {union}"
     )

@@ -261,14 +261,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS positio
 AUTOCORRELATION_SQL = f"""
 WITH b AS (SELECT symbol, date, adj_close AS x FROM ({LATEST_PRICE_BARS_SQL}) l WHERE adj_close IS NOT NULL),
 s AS (SELECT symbol, count(*) AS n, avg(x) AS mu, min(x) = max(x) AS flat FROM b GROUP BY symbol),
-z AS (SELECT b.symbol, row_number() OVER (PARTITION BY b.symbol ORDER BY date) AS t, x - mu AS z
-      FROM b JOIN s USING (symbol)),
+z AS MATERIALIZED (SELECT b.symbol, row_number() OVER (PARTITION BY b.symbol ORDER BY date) AS t,
+                           x - mu AS z
+                    FROM b JOIN s USING (symbol)),
 lags AS (SELECT symbol, n, flat, unnest(range(1, CAST(least(n - 1, floor(10 * log10(n))) AS BIGINT) + 1)) AS k
          FROM s WHERE n >= 2),
 den AS (SELECT symbol, sum(z * z) AS d FROM z GROUP BY symbol),
-num AS (SELECT l.symbol, l.k, sum(a.z * b.z) AS s
-        FROM lags l JOIN z a ON a.symbol = l.symbol JOIN z b ON b.symbol = l.symbol AND b.t = a.t - l.k
-        GROUP BY l.symbol, l.k)
+pairs AS MATERIALIZED (SELECT l.symbol, l.k, a.z, a.t - l.k AS t_lag
+          FROM lags l JOIN z a ON a.symbol = l.symbol WHERE a.t > l.k),
+num AS (SELECT p.symbol, p.k, sum(p.z * b.z) AS s
+        FROM pairs p JOIN z b ON b.symbol = p.symbol AND b.t = p.t_lag
+        GROUP BY p.symbol, p.k)
 SELECT l.symbol, CAST(l.k AS INTEGER) AS lag,
        CASE WHEN l.flat THEN NULL ELSE num.s / den.d END AS acf,
        1.96 / sqrt(l.n) AS bound

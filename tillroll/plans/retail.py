@@ -77,10 +77,18 @@ class RetailStages:
             lambda: ops.product_catalog(self.regular_lines, ties="all"),
         )
 
+    @cached_property
+    def catalog_first(self) -> DataFrame:
+        """One description per code, stored so that joins see its real size."""
+        return store.materialize(
+            self.spark,
+            self.stage_dir("product_catalog_first"),
+            lambda: ops.product_catalog(self.regular_lines, ties="first"),
+        )
+
     @cached_property
     def canonical_lines(self) -> DataFrame:
-        lines = self.regular_lines
-        return ops.canonicalize_descriptions(lines, ops.product_catalog(lines, ties="first"))
+        return ops.canonicalize_descriptions(self.regular_lines, self.catalog_first)
 
     @cached_property
     def goods_lines(self) -> DataFrame:

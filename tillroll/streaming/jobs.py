@@ -107,8 +107,11 @@ def start_daily_sales(spark: SparkSession, landing_dir: str, voids: DataFrame, s
     """
     lines = read_feed(spark, landing_dir, INVOICE_LINES, max_files_per_trigger)
     regular = ops.regular_sales(ops.clean_transactions(lines, voids))
+    # Watermarks need an instant: read the wall-clock invoice time as UTC so
+    # that one-day windows are wall-clock days whatever the session zone.
+    zone = F.current_timezone()
     daily = (
-        regular.withColumn("event_time", F.col("invoice_date").cast("timestamp"))
+        regular.withColumn("event_time", F.to_utc_timestamp(F.col("invoice_date").cast("timestamp"), zone))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 day").alias("day"), "country")
         .agg(
@@ -116,7 +119,7 @@ def start_daily_sales(spark: SparkSession, landing_dir: str, voids: DataFrame, s
             F.sum(line_amount()).cast(AMOUNT_TYPE).alias("revenue"),
         )
         .select(
-            F.col("day.start").cast("timestamp_ntz").cast("date").alias("sales_date"),
+            F.to_date(F.from_utc_timestamp(F.col("day.start"), zone)).alias("sales_date"),
             "country",
             "lines",
             "revenue",
