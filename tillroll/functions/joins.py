@@ -48,6 +48,21 @@ def join_dimension(
     return facts.join(right, on, how)
 
 
+def spread_by_key(df: DataFrame, *keys: str, factor: int = 2) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into a fixed number of partitions.
+
+    For CPU-heavy per-group work (Python kernels): a shuffle with an
+    explicit partition count is not merged by adaptive execution, so the
+    groups stay spread over all executor cores instead of being packed into
+    a few tasks because their rows are small. A following ``groupBy`` on the
+    same keys reuses this partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism * factor,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)
+
+
 def dense_index(
     keys: DataFrame,
     order: Sequence[str | Column],

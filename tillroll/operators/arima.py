@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
+from tillroll.functions.joins import spread_by_key
+
 # Ship this module's kernels to Python workers by value, so workers need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -306,7 +308,8 @@ def _select(x: np.ndarray, max_p: int, max_q: int, max_d: int):
 
 
 def _rows(df: DataFrame, value: str) -> DataFrame:
-    return df.where(F.col(value).isNotNull()).select("symbol", "date", F.col(value).alias("v"))
+    rows = df.where(F.col(value).isNotNull()).select("symbol", "date", F.col(value).alias("v"))
+    return spread_by_key(rows, "symbol")
 
 
 def differencing_order(df: DataFrame, value: str, max_d: int = 2) -> DataFrame:

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
+from tillroll.functions.joins import spread_by_key
+
 # Ship this module's kernels to Python workers by value, so workers need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -109,7 +111,7 @@ def correlogram(series: DataFrame, value: str = "adj_close") -> DataFrame:
         })
 
     rows = series.where(F.col(value).isNotNull()).select("symbol", "date", F.col(value).alias("v"))
-    return rows.groupBy("symbol").applyInPandas(run, CORRELOGRAM_SCHEMA)
+    return spread_by_key(rows, "symbol").groupBy("symbol").applyInPandas(run, CORRELOGRAM_SCHEMA)
 
 
 def autocorrelation(series: DataFrame, value: str = "adj_close") -> DataFrame:
@@ -185,7 +187,7 @@ def adf_test(series: DataFrame, value: str = "adj_close", lags: int | None = Non
         )
 
     rows = series.where(F.col(value).isNotNull()).select("symbol", "date", F.col(value).alias("v"))
-    return rows.groupBy("symbol").applyInPandas(run, ADF_SCHEMA)
+    return spread_by_key(rows, "symbol").groupBy("symbol").applyInPandas(run, ADF_SCHEMA)
 
 
 # ---------------------------------------------------------------- AR(1) fits
@@ -262,35 +264,54 @@ def _ar1_stats(split: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _profile_terms(phi: Column) -> tuple[Column, Column, Column]:
-    """(mean in centred units, S, profile log-likelihood) of the exact AR(1) at ``phi``."""
+def _with_profile(df: DataFrame, phi: str) -> DataFrame:
+    """Add ``_mu`` (mean in centred units), ``_S`` and ``_ll`` (profile log-likelihood) at ``phi``.
+
+    Built column by column so that each intermediate is computed once
+    rather than inlined into every later expression.
+    """
+    p = F.col(phi)
     m, u1 = F.col("m"), F.col("u1")
-    one_m_phi2 = 1 - phi * phi
-    sum_a = F.col("s_cur") - phi * F.col("s_prev")
-    sum_a2 = F.col("q_cur") - 2 * phi * F.col("c") + phi * phi * F.col("q_prev")
-    mu = (one_m_phi2 * u1 + (1 - phi) * sum_a) / (one_m_phi2 + (m - 1) * (1 - phi) * (1 - phi))
-    s = (
-        one_m_phi2 * (u1 - mu) * (u1 - mu)
-        + sum_a2
-        - 2 * mu * (1 - phi) * sum_a
-        + (m - 1) * mu * mu * (1 - phi) * (1 - phi)
+    return (
+        df.withColumn("_omp2", 1 - p * p)
+        .withColumn("_sa", F.col("s_cur") - p * F.col("s_prev"))
+        .withColumn("_sa2", F.col("q_cur") - 2 * p * F.col("c") + p * p * F.col("q_prev"))
+        .withColumn(
+            "_mu",
+            (F.col("_omp2") * u1 + (1 - p) * F.col("_sa"))
+            / (F.col("_omp2") + (m - 1) * (1 - p) * (1 - p)),
+        )
+        .withColumn(
+            "_S",
+            F.col("_omp2") * (u1 - F.col("_mu")) * (u1 - F.col("_mu"))
+            + F.col("_sa2")
+            - 2 * F.col("_mu") * (1 - p) * F.col("_sa")
+            + (m - 1) * F.col("_mu") * F.col("_mu") * (1 - p) * (1 - p),
+        )
+        .withColumn("_ll", -m / 2.0 * F.log(F.col("_S") / m) + F.log(F.col("_omp2")) / 2.0)
     )
-    ll = -m / 2.0 * F.log(s / m) + F.log(one_m_phi2) / 2.0
-    return mu, s, ll
+
+
+AR1_STATS = ("m", "ybar", "u1", "last_value", "s_cur", "s_prev", "q_cur", "q_prev", "c")
 
 
 def _grid_search(stats: DataFrame, centre: Column, half_width: float, steps: int) -> DataFrame:
-    """Best phi on an even grid around ``centre``, clipped inside (-1, 1)."""
+    """Best phi on an even grid around ``centre``, clipped inside (-1, 1).
+
+    The statistics are constant within a symbol, so they ride through the
+    aggregation with ``first`` instead of a join back: each refinement is one
+    narrow explode and one aggregation on data already partitioned by symbol.
+    """
     grid = F.explode(F.sequence(F.lit(0), F.lit(steps)))
     lo = F.greatest(centre - half_width, F.lit(-1 + 1e-9))
     hi = F.least(centre + half_width, F.lit(1 - 1e-9))
     candidates = stats.withColumn("_g", grid).withColumn(
         "_phi", lo + (hi - lo) * F.col("_g") / F.lit(float(steps))
     )
-    _, _, ll = _profile_terms(F.col("_phi"))
-    scored = candidates.withColumn("_ll", ll).where(F.col("_ll").isNotNull() & ~F.isnan("_ll"))
-    best = scored.groupBy("symbol").agg(F.max_by("_phi", "_ll").alias("_best"))
-    return stats.join(best, "symbol", "left")
+    scored = _with_profile(candidates, "_phi").where(F.col("_ll").isNotNull() & ~F.isnan("_ll"))
+    return scored.groupBy("symbol").agg(
+        F.max_by("_phi", "_ll").alias("phi"), *[F.first(c).alias(c) for c in AR1_STATS]
+    )
 
 
 def fit_ar1(split: DataFrame, value: str = "log_return") -> DataFrame:
@@ -306,14 +327,12 @@ def fit_ar1(split: DataFrame, value: str = "log_return") -> DataFrame:
     fittable = (F.col("m") >= 3) & ~F.col("constant")
     work = stats.where(fittable).withColumn("phi", F.lit(0.0))
     for half_width in GRID_HALF_WIDTHS:
-        work = _grid_search(work.drop("_best"), F.col("phi"), half_width, GRID_STEPS)
-        work = work.drop("phi").withColumnRenamed("_best", "phi")
-    mu, s, _ = _profile_terms(F.col("phi"))
-    fitted = work.select(
+        work = _grid_search(work, F.col("phi"), half_width, GRID_STEPS)
+    fitted = _with_profile(work, "phi").select(
         "symbol",
         "phi",
-        (F.col("ybar") + mu).alias("mean"),
-        (s / F.col("m")).alias("sigma2"),
+        (F.col("ybar") + F.col("_mu")).alias("mean"),
+        (F.col("_S") / F.col("m")).alias("sigma2"),
         "m",
         "last_value",
     ).withColumn(
