@@ -1,4 +1,4 @@
-"""Price jobs agree with their reference SQL run in DuckDB."""
+"""Price jobs agree with their equivalent SQL run in DuckDB."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Retail jobs agree with their reference SQL run in DuckDB.
+"""Retail jobs agree with their equivalent SQL run in DuckDB.
 
 Runs on the small table set with nulls, repeats and repeated keys, and on
 the smallest regular table set.

@@ -194,7 +194,7 @@ def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rops.customer_recommendations(stages.model, stages.items, stages.ratings)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 INVOICE_BASKETS_SQL = f"""
 SELECT invoice_no,

@@ -179,7 +179,7 @@ def auto_arima_forecast(spark: SparkSession, data_dir: str, h: int = 15) -> Data
     return arima.auto_arima_forecast(train, "log_return", h)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 LATEST_PRICE_BARS_SQL = """
 SELECT symbol, date, open, high, low, close, volume, adj_close, loaded_at FROM (

@@ -307,7 +307,7 @@ def top_products_by_group(spark: SparkSession, data_dir: str, k: int = 10, group
     return ops.top_products_by_group(RetailStages(spark, data_dir).goods_lines, k, group)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- equivalent SQL
 
 CLEAN_LINES_SQL = """
 WITH void_numbers AS (

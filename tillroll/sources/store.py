@@ -177,6 +177,38 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(done) if done else None
 
 
+# ---------------------------------------------------------------- part tables
+#
+# A part table is a set of Parquet folders ("parts"), each written once and
+# never changed, plus versions that list the parts they consist of. Appending
+# adds a part; changing some rows rewrites only the parts that hold them.
+# A version is a folder holding a manifest and a commit marker.
+
+MANIFEST = "parts.txt"
+
+
+def current_parts(spark: SparkSession, table_dir: str) -> list[str] | None:
+    """Part folders of the newest committed version, or None for a new table."""
+    done = committed_attempt(spark, f"{table_dir}/versions")
+    if done is None:
+        return None
+    text = read_text(spark, f"{done}/{MANIFEST}")
+    return [line for line in text.splitlines() if line]
+
+
+def commit_parts(spark: SparkSession, table_dir: str, parts: list[str], batch_id: str) -> None:
+    """Commit a version made of ``parts``, tagged with ``batch_id``."""
+    version = new_attempt_dir(f"{table_dir}/versions", batch_id)
+    write_text(spark, f"{version}/{MANIFEST}", "\n".join(parts) + "\n")
+    write_text(spark, f"{version}/{SUCCESS}", "")
+
+
+def read_parts(spark: SparkSession, parts: list[str], schema) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*parts)
+
+
 def materialize(
     spark: SparkSession,
     stage_dir: str,

@@ -19,12 +19,14 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillroll.functions.columns import AMOUNT_TYPE, invoice_prefix, line_amount
 from tillroll.operators import prices as pops
 from tillroll.operators import retail as ops
 from tillroll.sources import store
-from tillroll.sources.schemas import CLEAN_LINE_COLUMNS, INVOICE_COLUMNS, INVOICE_KEY
+from tillroll.functions.joins import join_dimension
+from tillroll.sources.schemas import CLEAN_LINE_COLUMNS, INVOICE_COLUMNS, INVOICE_KEY, INVOICE_LINES
 
 
 # ---------------------------------------------------------------- price bars
@@ -126,37 +128,74 @@ def merge_lines_into_invoices(spark: SparkSession, table_dir: str, clean_lines:
 
 
 # ---------------------------------------------------------------- cleaned lines
+#
+# The stored cleaned lines are a part table (see ``tillroll.sources.store``):
+# every batch of new lines becomes one part and is never rewritten on
+# append; a batch of voids rewrites only the parts holding lines of the
+# voided invoices. Each row carries the part it was written to, so finding
+# those parts is a semi join on the void numbers.
+
+PART_COL = "_part"
+CLEAN_LINES_STORED = StructType(
+    [f for f in INVOICE_LINES.fields]
+    + [StructField("invoice_status", StringType()), StructField("invoice_prefix", StringType()),
+       StructField(PART_COL, StringType())]
+)
+
+
+def read_clean_lines(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current cleaned lines of a part table, or None before the first batch."""
+    parts = store.current_parts(spark, table_dir)
+    if parts is None:
+        return None
+    return store.read_parts(spark, parts, CLEAN_LINES_STORED).select(*CLEAN_LINE_COLUMNS)
 
 
 def apply_line_batch(spark: SparkSession, table_dir: str, lines: DataFrame,
                      voids_seen: DataFrame, batch_id: str) -> DataFrame:
     """Append a batch of raw lines, cleaned against every void recorded so far."""
-    current = store.read_current(spark, table_dir)
-    if current is not None and store.batch_done(spark, table_dir, batch_id):
-        return current
+    versions = f"{table_dir}/versions"
+    if store.batch_done(spark, versions, batch_id):
+        return read_clean_lines(spark, table_dir)
+    parts = store.current_parts(spark, table_dir) or []
+    part_id = store.new_attempt_dir(f"{table_dir}/parts")
     cleaned = ops.clean_transactions(lines, voids_seen).select(*CLEAN_LINE_COLUMNS)
-    merged = cleaned if current is None else current.unionByName(cleaned)
-    version = store.commit_version(spark, table_dir, merged, batch_id)
-    return spark.read.parquet(version)
+    cleaned.withColumn(PART_COL, F.lit(part_id)).write.mode("errorifexists").parquet(part_id)
+    store.commit_parts(spark, table_dir, parts + [part_id], batch_id)
+    return read_clean_lines(spark, table_dir)
 
 
 def apply_void_batch(spark: SparkSession, table_dir: str, voids: DataFrame,
                      batch_id: str) -> DataFrame | None:
-    """Mark stored lines of newly voided invoices 'Cancelled'.
+    """Mark stored lines of newly voided invoices 'Cancelled', rewriting only their parts.
 
     A void only ever sets a status, so reapplying it, or applying voids in
     another order, changes nothing further.
     """
-    current = store.read_current(spark, table_dir)
-    if current is None:
+    versions = f"{table_dir}/versions"
+    parts = store.current_parts(spark, table_dir)
+    if parts is None:
         return None
-    if store.batch_done(spark, table_dir, batch_id):
-        return current
-    numbers = voids.select("invoice_no").where(F.col("invoice_no").isNotNull()).distinct() \
+    if store.batch_done(spark, versions, batch_id):
+        return read_clean_lines(spark, table_dir)
+    numbers = (
+        voids.select("invoice_no").where(F.col("invoice_no").isNotNull()).distinct()
         .withColumn("_void", F.lit(True))
-    marked = current.join(numbers, "invoice_no", "left").withColumn(
-        "invoice_status",
-        F.when(F.col("_void"), F.lit("Cancelled")).otherwise(F.col("invoice_status")),
     )
-    version = store.commit_version(spark, table_dir, marked.select(*CLEAN_LINE_COLUMNS), batch_id)
-    return spark.read.parquet(version)
+    current = store.read_parts(spark, parts, CLEAN_LINES_STORED)
+    hit = join_dimension(current, numbers.select("invoice_no"), "invoice_no", "left_semi")
+    touched = sorted(r[PART_COL] for r in hit.select(PART_COL).distinct().collect())
+    kept = [p for p in parts if p not in set(touched)]
+    rewritten = []
+    for old in touched:
+        part = store.read_parts(spark, [old], CLEAN_LINES_STORED)
+        marked = join_dimension(part, numbers, "invoice_no", "left").withColumn(
+            "invoice_status",
+            F.when(F.col("_void"), F.lit("Cancelled")).otherwise(F.col("invoice_status")),
+        )
+        new_id = store.new_attempt_dir(f"{table_dir}/parts")
+        marked.select(*CLEAN_LINE_COLUMNS).withColumn(PART_COL, F.lit(new_id)) \
+            .write.mode("errorifexists").parquet(new_id)
+        rewritten.append(new_id)
+    store.commit_parts(spark, table_dir, kept + rewritten, batch_id)
+    return read_clean_lines(spark, table_dir)
