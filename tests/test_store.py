@@ -50,7 +50,24 @@ def test_upsert_bars_latest_wins_and_replay_is_skipped(spark):
     again = merge.upsert_bars(spark, table, newer, "b2")
     got = {r["date"].day: r["close"] for r in again.collect()}
     assert got == {2: 1.5, 3: 1.1}
-    assert store.committed_tags(spark, table) == {"b1", "b2", "b3"}
+    assert store.committed_tags(spark, f"{table}/versions") == {"b1", "b2", "b3"}
+
+
+def test_bar_upsert_rewrites_only_touched_months(spark):
+    table = os.path.join(fresh_dir(), "bars")
+    jan = spark.createDataFrame([bar("S", 2, 1.0, 1)], PRICE_BARS)
+    feb = spark.createDataFrame(
+        [("S", dt.date(2020, 2, 3), 1.0, 2.0, 0.5, 1.2, 10, 1.2, dt.datetime(2020, 3, 1))], PRICE_BARS)
+    merge.upsert_bars(spark, table, jan.unionByName(feb), "both")
+    before = store.current_keyed_parts(spark, table)
+    restated = spark.createDataFrame(
+        [("S", dt.date(2020, 2, 3), 1.0, 2.0, 0.5, 1.3, 10, 1.3, dt.datetime(2020, 3, 5))], PRICE_BARS)
+    merge.upsert_bars(spark, table, restated, "feb-restated")
+    after = store.current_keyed_parts(spark, table)
+    assert after["2020-01"] == before["2020-01"]
+    assert after["2020-02"] != before["2020-02"]
+    closes = {r["date"]: r["close"] for r in merge.read_bars(spark, table).collect()}
+    assert closes == {dt.date(2020, 1, 2): 1.0, dt.date(2020, 2, 3): 1.3}
 
 
 def line(no, code, q, cust, loaded_day):

@@ -203,6 +203,20 @@ def commit_parts(spark: SparkSession, table_dir: str, parts: list[str], batch_id
     write_text(spark, f"{version}/{SUCCESS}", "")
 
 
+def current_keyed_parts(spark: SparkSession, table_dir: str) -> dict[str, str] | None:
+    """Key -> part folder of the newest committed version of a keyed part table."""
+    parts = current_parts(spark, table_dir)
+    if parts is None:
+        return None
+    return dict(line.split("\t", 1) for line in parts)
+
+
+def commit_keyed_parts(spark: SparkSession, table_dir: str, parts: dict[str, str],
+                       batch_id: str) -> None:
+    """Commit a version of a keyed part table: one part folder per key."""
+    commit_parts(spark, table_dir, [f"{k}\t{v}" for k, v in sorted(parts.items())], batch_id)
+
+
 def read_parts(spark: SparkSession, parts: list[str], schema) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], schema)

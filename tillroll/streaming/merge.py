@@ -1,8 +1,10 @@
 """Idempotent merges into stored tables, shared by batch and streaming jobs.
 
-Stored tables are versioned folders (see ``tillroll.sources.store``): every
-merge writes a new committed version tagged with its batch id, and nothing
-is deleted. A batch whose tag is already committed is skipped, so replays
+Stored tables are versioned (see ``tillroll.sources.store``): every merge
+commits a new version tagged with its batch id, and nothing is deleted.
+Bars and cleaned lines are part tables, so a merge rewrites only the parts
+it touches (months of bars, line batches holding voided invoices); the
+invoice state is rewritten as a whole version. A batch whose tag is already committed is skipped, so replays
 after a restart never apply a batch twice, and the merges themselves are
 order-insensitive where the semantics allow it (latest version wins,
 distinct-code sets union, sums add).
@@ -26,28 +28,65 @@ from tillroll.operators import prices as pops
 from tillroll.operators import retail as ops
 from tillroll.sources import store
 from tillroll.functions.joins import join_dimension
-from tillroll.sources.schemas import CLEAN_LINE_COLUMNS, INVOICE_COLUMNS, INVOICE_KEY, INVOICE_LINES
+from tillroll.sources.schemas import (
+    BAR_COLUMNS,
+    CLEAN_LINE_COLUMNS,
+    INVOICE_COLUMNS,
+    INVOICE_KEY,
+    INVOICE_LINES,
+    PRICE_BARS,
+)
 
 
 # ---------------------------------------------------------------- price bars
 
 
+BAR_PART_KEY = "_month"
+
+
+def read_bars(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The stored bars table, or None before the first delivery."""
+    parts = store.current_keyed_parts(spark, table_dir)
+    if parts is None:
+        return None
+    return store.read_parts(spark, list(parts.values()), PRICE_BARS)
+
+
 def upsert_bars(spark: SparkSession, table_dir: str, deliveries: DataFrame,
-                batch_id: str | None = None) -> DataFrame:
+                batch_id: str) -> DataFrame:
     """Merge ``deliveries`` into the stored bars table; an older version never wins.
 
     Per (symbol, date) the bar with the greatest ``loaded_at`` across the
     stored table and the deliveries is kept, so applying a batch twice, or
-    batches in another order, gives the same table.
+    batches in another order, gives the same table. The table is stored as
+    one part per calendar month of ``date``; a delivery rewrites only the
+    months it touches (usually the latest), never the whole history.
     """
-    current = store.committed_attempt(spark, table_dir)
-    if batch_id is not None and current and store.batch_done(spark, table_dir, batch_id):
-        return spark.read.parquet(current)
-    merged = deliveries
-    if current:
-        merged = spark.read.parquet(current).unionByName(deliveries)
-    version = store.commit_version(spark, table_dir, pops.latest_price_bars(merged), batch_id)
-    return spark.read.parquet(version)
+    versions = f"{table_dir}/versions"
+    parts = store.current_keyed_parts(spark, table_dir)
+    if parts is not None and store.batch_done(spark, versions, batch_id):
+        return read_bars(spark, table_dir)
+    parts = parts or {}
+    month = F.date_format("date", "yyyy-MM")
+    touched = sorted(r[0] for r in deliveries.select(month).distinct().collect())
+    incoming = deliveries.select(*BAR_COLUMNS)
+    old = [parts[m] for m in touched if m in parts]
+    if old:
+        incoming = store.read_parts(spark, old, PRICE_BARS).unionByName(incoming)
+    target = store.new_attempt_dir(f"{table_dir}/parts")
+    (
+        pops.latest_price_bars(incoming)
+        .withColumn(BAR_PART_KEY, month)
+        .repartition(BAR_PART_KEY)
+        .write.mode("errorifexists")
+        .partitionBy(BAR_PART_KEY)
+        .parquet(target)
+    )
+    updated = dict(parts)
+    for m in touched:
+        updated[m] = f"{target}/{BAR_PART_KEY}={m}"
+    store.commit_keyed_parts(spark, table_dir, updated, batch_id)
+    return read_bars(spark, table_dir)
 
 
 # ---------------------------------------------------------------- invoices
