@@ -102,3 +102,21 @@ def test_void_after_line_updates_status(spark):
     status = {r["invoice_no"]: r["invoice_status"] for r in out.collect()}
     assert status == {"9": "Cancelled", "8": None}
     assert out.where(F.col("invoice_no") == "9").count() == 1
+
+
+def test_late_line_rewrites_only_its_block_of_invoices(spark):
+    table = os.path.join(fresh_dir(), "invoices")
+    voids = spark.createDataFrame([], INVOICE_VOIDS)
+    first = spark.createDataFrame(
+        [line("536001", "A", 1, 7, 1), line("581002", "B", 2, 8, 1), line("C581003", "B", -1, 8, 1)],
+        INVOICE_LINES)
+    merge.merge_lines_into_invoices(spark, table, ops.clean_transactions(first, voids), "first")
+    before = store.current_keyed_parts(spark, table)
+    late = spark.createDataFrame([line("581002", "C", 4, 8, 20)], INVOICE_LINES)
+    state = merge.merge_lines_into_invoices(spark, table, ops.clean_transactions(late, voids), "late")
+    after = store.current_keyed_parts(spark, table)
+    assert set(before) == {"n53", "n58"}
+    assert after["n53"] == before["n53"] and after["n58"] != before["n58"]
+    got = {r["invoice_no"]: (r["line_items"], r["item_quantity"])
+           for r in merge.invoice_view(state).collect()}
+    assert got == {"536001": (1, 1), "581002": (2, 6), "C581003": (1, -1)}

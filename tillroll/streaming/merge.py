@@ -2,17 +2,17 @@
 
 Stored tables are versioned (see ``tillroll.sources.store``): every merge
 commits a new version tagged with its batch id, and nothing is deleted.
-Bars and cleaned lines are part tables, so a merge rewrites only the parts
-it touches (months of bars, line batches holding voided invoices); the
-invoice state is rewritten as a whole version. A batch whose tag is already committed is skipped, so replays
+Bars, invoice state and cleaned lines are part tables, so a merge rewrites
+only the parts it touches (months of bars, blocks of invoice numbers, line
+batches holding voided invoices). A batch whose tag is already committed is skipped, so replays
 after a restart never apply a batch twice, and the merges themselves are
 order-insensitive where the semantics allow it (latest version wins,
 distinct-code sets union, sums add).
 
 Invoices are stored with a mergeable state: the set of distinct stock codes
 rather than its size, so late lines can extend an invoice without
-re-reading its earlier lines. Only invoices touched by a batch are merged;
-untouched invoice rows are carried into the new version unchanged.
+re-reading its earlier lines. Only the blocks of invoice numbers touched by
+a batch are rewritten.
 """
 
 from __future__ import annotations
@@ -21,7 +21,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DecimalType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tillroll.functions.columns import AMOUNT_TYPE, invoice_prefix, line_amount
 from tillroll.operators import prices as pops
@@ -143,27 +151,70 @@ def invoice_view(state: DataFrame) -> DataFrame:
     ).select(*INVOICE_COLUMNS)
 
 
+# Invoice numbers are issued in time order, so a range of numbers is a range
+# of time: the state is stored as one part per block of this many numbers,
+# and new or late lines touch only the few most recent blocks.
+INVOICE_BLOCK = 10000
+INVOICE_PART_KEY = "_block"
+INVOICE_STATE = StructType(
+    [StructField("invoice_no", StringType()), StructField("invoice_status", StringType()),
+     StructField("customer_id", LongType()), StructField("country", StringType()),
+     StructField("invoice_date", TimestampNTZType()),
+     StructField("stock_codes", ArrayType(StringType())),
+     StructField("item_quantity", LongType()),
+     StructField("invoice_amount", DecimalType(38, 3))]
+)
+
+
+def invoice_block(invoice_no: str | Column = "invoice_no") -> Column:
+    """Part key of an invoice: its number's digits divided by ``INVOICE_BLOCK``."""
+    c = F.col(invoice_no) if isinstance(invoice_no, str) else invoice_no
+    digits = F.regexp_extract(c, r"(\d+)", 1)
+    block = F.try_divide(digits.try_cast("bigint"), F.lit(INVOICE_BLOCK)).cast("bigint")
+    return F.coalesce(F.concat(F.lit("n"), block.cast("string")), F.lit("other"))
+
+
+def read_invoice_state(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The stored invoice state, or None before the first batch."""
+    parts = store.current_keyed_parts(spark, table_dir)
+    if parts is None:
+        return None
+    return store.read_parts(spark, list(parts.values()), INVOICE_STATE)
+
+
 def merge_lines_into_invoices(spark: SparkSession, table_dir: str, clean_lines: DataFrame,
                               batch_id: str) -> DataFrame:
     """Merge a batch of cleaned lines into the stored invoice state table.
 
-    Only invoices whose key occurs in the batch are merged; the others are
-    carried over. Returns the new (or, for a replayed batch, the current)
-    state.
+    Only the parts (blocks of invoice numbers) that the batch touches are
+    read and rewritten; within them, invoices without new lines pass
+    through unchanged. Returns the new (or, for a replayed batch, the
+    current) state.
     """
-    current = store.read_current(spark, table_dir)
-    if current is not None and store.batch_done(spark, table_dir, batch_id):
-        return current
-    incoming = invoice_state(clean_lines)
-    if current is None:
-        merged = incoming
-    else:
-        keys = incoming.select(*INVOICE_KEY)
-        touched = current.join(keys, _null_safe_key(current, keys, INVOICE_KEY), "left_semi")
-        untouched = current.join(keys, _null_safe_key(current, keys, INVOICE_KEY), "left_anti")
-        merged = untouched.unionByName(merge_invoice_state(touched, incoming))
-    version = store.commit_version(spark, table_dir, merged, batch_id)
-    return spark.read.parquet(version)
+    versions = f"{table_dir}/versions"
+    parts = store.current_keyed_parts(spark, table_dir)
+    if parts is not None and store.batch_done(spark, versions, batch_id):
+        return read_invoice_state(spark, table_dir)
+    parts = parts or {}
+    incoming = invoice_state(clean_lines).withColumn(INVOICE_PART_KEY, invoice_block())
+    touched = sorted(r[0] for r in incoming.select(INVOICE_PART_KEY).distinct().collect())
+    old = [parts[k] for k in touched if k in parts]
+    merged = incoming.drop(INVOICE_PART_KEY)
+    if old:
+        merged = merge_invoice_state(store.read_parts(spark, old, INVOICE_STATE), merged)
+    target = store.new_attempt_dir(f"{table_dir}/parts")
+    (
+        merged.withColumn(INVOICE_PART_KEY, invoice_block())
+        .repartition(INVOICE_PART_KEY)
+        .write.mode("errorifexists")
+        .partitionBy(INVOICE_PART_KEY)
+        .parquet(target)
+    )
+    updated = dict(parts)
+    for k in touched:
+        updated[k] = f"{target}/{INVOICE_PART_KEY}={k}"
+    store.commit_keyed_parts(spark, table_dir, updated, batch_id)
+    return read_invoice_state(spark, table_dir)
 
 
 # ---------------------------------------------------------------- cleaned lines
