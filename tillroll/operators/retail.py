@@ -554,12 +554,10 @@ def revenue_pareto(goods: DataFrame, k: int = 100) -> DataFrame:
     ranked = per_product.withColumn(
         "sales_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("sales_amount")))
     ).where(F.col("sales_rank") <= k)
+    # Decimal division keeps the share exact enough to round half up at 2 places.
     with_share = ranked.withColumn(
         "pct_of_total",
-        F.round(
-            F.try_divide(F.col("sales_amount").cast("double") * 100.0, total.cast("double")),
-            2,
-        ),
+        F.round(F.try_divide(F.col("sales_amount") * F.lit(100), total), 2).cast("double"),
     )
     running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return with_share.select(
