@@ -101,9 +101,12 @@ def start_daily_sales(spark: SparkSession, landing_dir: str, voids: DataFrame, s
                       max_files_per_trigger: int = 1) -> StreamingQuery:
     """Regular sales per country and invoice day, each day closed after ``lateness``.
 
-    A line whose invoice time is older than the watermark (the latest
-    invoice time seen minus ``lateness``) when it arrives no longer changes
-    its closed day. Closed days are appended exactly once to ``sink_dir``.
+    The watermark is the latest invoice time seen minus ``lateness``. A day
+    is appended to ``sink_dir`` exactly once, in the micro-batch after the
+    watermark passes its end. Lines within the allowance always count;
+    later lines are dropped once a micro-batch has run with the advanced
+    watermark (as in Spark, a line arriving in the very batch that follows
+    the advance may still be counted).
     """
     lines = read_feed(spark, landing_dir, INVOICE_LINES, max_files_per_trigger)
     regular = ops.regular_sales(ops.clean_transactions(lines, voids))
