@@ -35,3 +35,19 @@ def test_retyped_column_fails(spark):
                    "invoice_no bigint, voided_at timestamp_ntz, reason string")
     with pytest.raises(tables.SchemaMismatch, match="invoice_no is bigint"):
         tables.invoice_voids(spark, folder)
+
+
+def test_register_views_for_sql(spark, small_dir):
+    names = tables.register_views(spark, small_dir, ("invoice_lines", "countries"))
+    assert names == ["invoice_lines", "countries"]
+    n = spark.sql("SELECT count(*) AS n FROM invoice_lines").first()["n"]
+    assert n == tables.invoice_lines(spark, small_dir).count()
+    assert {t.name for t in spark.catalog.listTables()} >= {"invoice_lines", "countries"}
+
+
+def test_materialized_stage_as_view(spark):
+    from tillroll.sources import store
+
+    stage = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "stage")
+    store.materialize(spark, stage, lambda: spark.range(3), view_name="three_rows")
+    assert spark.sql("SELECT sum(id) AS s FROM three_rows").first()["s"] == 3

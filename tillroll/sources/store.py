@@ -228,12 +228,14 @@ def materialize(
     stage_dir: str,
     build: Callable[[], DataFrame],
     partition_by: list[str] | None = None,
+    view_name: str | None = None,
 ) -> DataFrame:
     """Return the committed output of a stage, building and committing it if absent.
 
     ``build`` is called only when no committed attempt exists. The write
     goes to a new attempt folder, so a stopped run never leaves a half
-    written dataset that looks complete.
+    written dataset that looks complete. With ``view_name`` the stage is
+    also registered as a temporary view for ``spark.sql``.
     """
     done = committed_attempt(spark, stage_dir)
     if done is None:
@@ -243,7 +245,10 @@ def materialize(
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         done = target
-    return spark.read.parquet(done)
+    stage = spark.read.parquet(done)
+    if view_name:
+        stage.createOrReplaceTempView(view_name)
+    return stage
 
 
 def is_committed(spark: SparkSession, stage_dir: str) -> bool:

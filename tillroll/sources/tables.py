@@ -70,3 +70,15 @@ def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "countries")
+
+
+def register_views(spark: SparkSession, data_dir: str,
+                   names: tuple[str, ...] = tuple(TABLE_SCHEMAS)) -> list[str]:
+    """Register the tables of ``data_dir`` as temporary views under their names.
+
+    Lets analysts query the declared, checked tables with ``spark.sql``;
+    returns the registered view names.
+    """
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return list(names)
