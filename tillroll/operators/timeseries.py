@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import math
 import sys
-from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -404,8 +403,3 @@ def forecast_accuracy(predictions: DataFrame) -> DataFrame:
         F.avg(F.abs(pct)).alias("mape"),
         F.count(F.lit(1)).cast("int").alias("n_test"),
     )
-
-
-def train_count(n: int, train_fraction: float = 0.9) -> int:
-    """Rows labelled 'train' out of ``n`` (exact decimal floor)."""
-    return int(math.floor(Decimal(n) * Decimal(str(train_fraction))))

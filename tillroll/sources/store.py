@@ -249,7 +249,3 @@ def materialize(
     if view_name:
         stage.createOrReplaceTempView(view_name)
     return stage
-
-
-def is_committed(spark: SparkSession, stage_dir: str) -> bool:
-    return committed_attempt(spark, stage_dir) is not None
