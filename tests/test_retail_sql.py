@@ -33,6 +33,8 @@ CASES = [
     ("purchase_frequency_buckets", jobs.PURCHASE_FREQUENCY_BUCKETS_SQL),
     ("customer_summary", jobs.CUSTOMER_SUMMARY_SQL),
     ("top_customers", jobs.TOP_CUSTOMERS_SQL),
+    ("customer_rfm", jobs.CUSTOMER_RFM_SQL),
+    ("monthly_revenue", jobs.MONTHLY_REVENUE_SQL),
     ("product_count", jobs.PRODUCT_COUNT_SQL),
     ("description_conflicts", jobs.DESCRIPTION_CONFLICTS_SQL),
     ("product_catalog", jobs.PRODUCT_CATALOG_SQL),

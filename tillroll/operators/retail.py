@@ -399,6 +399,45 @@ def top_customers(summary: DataFrame, k: int = 10, min_invoices: int = 4) -> Dat
     ).orderBy("spend_rank", "customer_id")
 
 
+def customer_rfm(regular: DataFrame) -> DataFrame:
+    """Recency, frequency and monetary value per wholesale customer.
+
+    Recency counts days from the customer's last regular invoice to the
+    latest regular invoice of anyone (a scalar subquery, no join);
+    frequency is the customer's regular invoice rows; monetary their total.
+    """
+    latest = regular.agg(F.max("invoice_date")).scalar()
+    return (
+        regular.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.min("invoice_date").alias("first_purchase"),
+            F.max("invoice_date").alias("last_purchase"),
+            F.count(F.lit(1)).alias("frequency"),
+            F.sum("invoice_amount").cast(AMOUNT_TYPE).alias("monetary"),
+        )
+        .withColumn(
+            "recency_days",
+            F.datediff(F.to_date(latest), F.to_date("last_purchase")).cast("int"),
+        )
+        .select("customer_id", "recency_days", "frequency", "monetary",
+                "first_purchase", "last_purchase")
+    )
+
+
+def monthly_revenue(regular: DataFrame) -> DataFrame:
+    """Regular invoices and revenue per calendar month and buyer group."""
+    return (
+        regular.withColumn("month", F.trunc(F.to_date("invoice_date"), "month"))
+        .withColumn("customer_group", customer_group())
+        .groupBy("month", "customer_group")
+        .agg(
+            F.count(F.lit(1)).alias("invoices"),
+            F.sum("invoice_amount").cast(AMOUNT_TYPE).alias("revenue"),
+        )
+    )
+
+
 # --------------------------------------------------------------------------
 # Products
 # --------------------------------------------------------------------------

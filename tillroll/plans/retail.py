@@ -260,6 +260,16 @@ def top_customers(spark: SparkSession, data_dir: str, k: int = 10, min_invoices:
     return ops.top_customers(summary, k, min_invoices)
 
 
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency (days), frequency and monetary value of each wholesale customer."""
+    return ops.customer_rfm(RetailStages(spark, data_dir).regular_invoices)
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular invoices and revenue per month, retail and wholesale apart."""
+    return ops.monthly_revenue(RetailStages(spark, data_dir).regular_invoices)
+
+
 # ---------------------------------------------------------------- products
 
 
@@ -489,6 +499,28 @@ SELECT * FROM (
 ) r WHERE spend_rank <= 10 AND num_invoices >= 4
 """
 
+CUSTOMER_RFM_SQL = f"""
+WITH r AS ({REGULAR_INVOICES_SQL}),
+ref AS (SELECT max(invoice_date) AS latest FROM r)
+SELECT customer_id,
+       CAST(date_diff('day', CAST(max(invoice_date) AS DATE), CAST(any_value(ref.latest) AS DATE)) AS INTEGER)
+         AS recency_days,
+       count(*) AS frequency,
+       CAST(sum(invoice_amount) AS DECIMAL(38,3)) AS monetary,
+       min(invoice_date) AS first_purchase,
+       max(invoice_date) AS last_purchase
+FROM r, ref
+WHERE customer_id IS NOT NULL
+GROUP BY customer_id
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(date_trunc('month', invoice_date) AS DATE) AS month, customer_group,
+       count(*) AS invoices, CAST(sum(invoice_amount) AS DECIMAL(38,3)) AS revenue
+FROM ({REGULAR_INVOICES_SQL}) r
+GROUP BY 1, 2
+"""
+
 PRODUCT_COUNT_SQL = f"""
 SELECT count(DISTINCT stock_code) AS n_dist_products FROM ({REGULAR_LINES_SQL}) r
 """
