@@ -35,6 +35,7 @@ CASES = [
     ("top_customers", jobs.TOP_CUSTOMERS_SQL),
     ("customer_rfm", jobs.CUSTOMER_RFM_SQL),
     ("monthly_revenue", jobs.MONTHLY_REVENUE_SQL),
+    ("product_cancellations", jobs.PRODUCT_CANCELLATIONS_SQL),
     ("product_count", jobs.PRODUCT_COUNT_SQL),
     ("description_conflicts", jobs.DESCRIPTION_CONFLICTS_SQL),
     ("product_catalog", jobs.PRODUCT_CATALOG_SQL),

@@ -443,6 +443,26 @@ def monthly_revenue(regular: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def product_cancellations(clean: DataFrame) -> DataFrame:
+    """Units sold on regular invoices beside units cancelled, per stock code.
+
+    One aggregation over the cleaned lines with conditional sums, so every
+    code is one partial row per task before the shuffle. ``cancel_rate`` is
+    cancelled over sold units, null when nothing was sold.
+    """
+    regular = F.col("invoice_prefix").isNull() & F.col("invoice_status").isNull()
+    cancel = F.col("invoice_prefix") == "C"
+    per_code = clean.groupBy("stock_code").agg(
+        F.sum(F.when(regular & (F.col("quantity") > 0), F.col("quantity"))).cast("bigint").alias("sold_quantity"),
+        F.sum(F.when(cancel, -F.col("quantity"))).cast("bigint").alias("cancelled_quantity"),
+        F.count_if(cancel).cast("bigint").alias("cancel_lines"),
+    )
+    return per_code.where(F.col("cancel_lines") > 0).withColumn(
+        "cancel_rate",
+        F.try_divide(F.col("cancelled_quantity").cast("double"), F.col("sold_quantity").cast("double")),
+    )
+
+
 def product_count(regular_lines: DataFrame) -> DataFrame:
     """Distinct stock codes, compared as exact text."""
     return regular_lines.agg(F.count_distinct("stock_code").alias("n_dist_products"))

@@ -273,6 +273,11 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- products
 
 
+def product_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold and cancelled units per stock code, for codes with cancellations."""
+    return ops.product_cancellations(RetailStages(spark, data_dir).cleaned)
+
+
 def product_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.product_count(RetailStages(spark, data_dir).regular_lines)
 
@@ -521,6 +526,20 @@ FROM ({REGULAR_INVOICES_SQL}) r
 GROUP BY 1, 2
 """
 
+PRODUCT_CANCELLATIONS_SQL = f"""
+SELECT stock_code,
+       CAST(sum(CASE WHEN invoice_prefix IS NULL AND invoice_status IS NULL AND quantity > 0
+                     THEN quantity END) AS BIGINT) AS sold_quantity,
+       CAST(sum(CASE WHEN invoice_prefix = 'C' THEN -quantity END) AS BIGINT) AS cancelled_quantity,
+       count(*) FILTER (WHERE invoice_prefix = 'C') AS cancel_lines,
+       CAST(sum(CASE WHEN invoice_prefix = 'C' THEN -quantity END) AS DOUBLE)
+         / NULLIF(CAST(sum(CASE WHEN invoice_prefix IS NULL AND invoice_status IS NULL AND quantity > 0
+                               THEN quantity END) AS DOUBLE), 0) AS cancel_rate
+FROM ({CLEAN_LINES_SQL}) c
+GROUP BY stock_code
+HAVING count(*) FILTER (WHERE invoice_prefix = 'C') > 0
+"""
+
 PRODUCT_COUNT_SQL = f"""
 SELECT count(DISTINCT stock_code) AS n_dist_products FROM ({REGULAR_LINES_SQL}) r
 """
