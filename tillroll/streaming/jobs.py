@@ -21,6 +21,8 @@ tag of the stored table, so a batch replayed after a restart is skipped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,9 +47,14 @@ def read_feed(spark: SparkSession, landing_dir: str, schema, max_files_per_trigg
     return reader.parquet(landing_dir)
 
 
+def _query_name(name: str) -> str:
+    """Unique name per start, so several runs of a job can be active in one session."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def _start(df: DataFrame, checkpoint_dir: str, sink, name: str, available_now: bool,
            output_mode: str = "update") -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint_dir).queryName(name)
+    writer = df.writeStream.option("checkpointLocation", checkpoint_dir).queryName(_query_name(name))
     writer = writer.outputMode(output_mode).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -133,7 +140,7 @@ def start_daily_sales(spark: SparkSession, landing_dir: str, voids: DataFrame, s
         .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
-        .queryName("daily_sales")
+        .queryName(_query_name("daily_sales"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
