@@ -86,3 +86,14 @@ def test_adding_a_series_changes_no_other(spark, odd_dir):
     with_all, without = fits(bars), fits(keep)
     for s in symbols[1:]:
         assert with_all[s] == without[s]
+
+
+def test_price_history_filters_reach_the_scan(spark, odd_dir):
+    bars = tables.price_bars(spark, odd_dir)
+    out = prices.price_history(bars, symbols=["ABCD"], start="2020-01-01", end="2020-07-01",
+                               fields=("close",))
+    plan = plan_text(out)
+    pushed = plan.split("PushedFilters: [")[1].split("]")[0]
+    assert "symbol" in pushed and "date" in pushed
+    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "volume" not in read_schema and "adj_close" not in read_schema
