@@ -97,3 +97,12 @@ def test_price_history_filters_reach_the_scan(spark, odd_dir):
     assert "symbol" in pushed and "date" in pushed
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "volume" not in read_schema and "adj_close" not in read_schema
+
+
+def test_approx_profile_is_one_pass_and_rollups_combine_map_side(lines, voids):
+    approx_plan = plan_text(ops.approx_profile_columns(lines))
+    assert "Expand" not in approx_plan
+    assert approx_plan.count("Exchange") == 1
+    invoices = ops.build_invoices(ops.clean_transactions(lines, voids))
+    plan = plan_text(ops.customer_summary(ops.regular_invoices(invoices)))
+    assert "partial_count" in plan and "partial_sum" in plan and "partial_min" in plan
