@@ -1,0 +1 @@
+"""Column expressions and size-checked join, spreading and numbering helpers."""

@@ -1,0 +1 @@
+"""DataFrame-in, DataFrame-out operators: retail, quality, baskets, recommend, prices, timeseries, arima."""
