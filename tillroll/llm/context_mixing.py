@@ -5,8 +5,8 @@ the bytes before it. A context predicts by the Krichevsky-Trofimov estimate of
 what followed it in the training texts, and the estimates of all depths are
 mixed by how well each explains the training texts against its longer contexts.
 
-The tree lives in tables: counts of distinct byte runs are gathered from all
-documents, summed up level by level, and mixed level by level on the way back.
+Counts of distinct byte runs are gathered from all documents, summed up level by
+level towards shorter contexts, and mixed level by level on the way back.
 Documents are then scored in batches, each joined with just the runs and words
 that it contains.
 """
@@ -25,9 +25,11 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.store import store_root
 
-# Bytes of context. A run (context and next byte) fits a 64-bit key up to six.
+# Bytes of context, two at least. A run (context and next byte) fits a 64-bit key up to six.
 DEPTH = 4
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 32 * 1024 * 1024
+# Texts that a task turns into runs at once.
+AT_ONCE = 500
 END = b"\n"
 
 
@@ -63,32 +65,75 @@ def _runs(tokens: list[list[bytes]], depth: int) -> tuple[np.ndarray, np.ndarray
 
 def _count(depth: int):
     def run(docs: pd.DataFrame) -> pd.DataFrame:
-        batch, parts = docs["batch"].iloc[0], []
+        runs, words = [], Counter()
         for held_out, part in docs.groupby("held_out"):
-            tokens = _tokens(part["text"])
-            words = Counter(chain.from_iterable(tokens))
-            keys, n = np.unique(_runs(tokens, depth)[0], return_counts=True)
-            parts.append(pd.DataFrame({"run": keys, "n": 0 if held_out else n}))
-            parts.append(pd.DataFrame({"word": list(words), "n": 0 if held_out else list(words.values())}))
-        out = pd.concat(parts, ignore_index=True).reindex(columns=["run", "word", "n"])
-        return out.astype({"run": "Int64"}).assign(batch=batch)[["batch", "run", "word", "n"]]
+            for k in range(0, len(part), AT_ONCE):
+                tokens = _tokens(part["text"].iloc[k:k + AT_ONCE])
+                keys, n = np.unique(_runs(tokens, depth)[0], return_counts=True)
+                runs.append(pd.Series(0 if held_out else n, keys))
+                found = Counter(chain.from_iterable(tokens))
+                words.update(dict.fromkeys(found, 0) if held_out else found)
+        runs = pd.concat(runs)
+        runs = runs.groupby(level=0).sum()
+        out = pd.concat([pd.DataFrame({"run": runs.index, "n": runs.to_numpy()}),
+                         pd.DataFrame({"word": list(words), "n": list(words.values())})], ignore_index=True)
+        return out.reindex(columns=["run", "word", "n"]).astype({"run": "Int64"}).assign(
+            batch=docs["batch"].iloc[0])[["batch", "run", "word", "n"]]
 
     return run
 
 
-def _log_gamma(x: Column) -> Column:
-    """Stirling's series after four steps up; right to 1e-8 from one half on."""
-    x = x.cast("double")
-    z = x + 4
+def _log_gamma(x: Column | np.ndarray, log) -> Column | np.ndarray:
+    """Stirling's series after four steps up; right to 1e-7 from one half on."""
+    z = x + 4.0
     series = 1 / (12 * z) - 1 / (360 * z * z * z)
-    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + series \
-        - F.log(x * (x + 1) * (x + 2) * (x + 3))
+    return (z - 0.5) * log(z) - z + 0.5 * math.log(2 * math.pi) + series \
+        - log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-def _estimate(zeros: str = "n0", ones: str = "n1") -> Column:
+def _estimate(zeros: Column | np.ndarray, ones: Column | np.ndarray, log) -> Column | np.ndarray:
     """Log probability that the estimator gives to a context's own zeros and ones."""
-    a, b = F.col(zeros), F.col(ones)
-    return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - math.log(math.pi)
+    return _log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log) \
+        - _log_gamma(zeros + ones + 1.0, log) - math.log(math.pi)
+
+
+# Contexts that end in the same two bytes are worked on together; those of fewer bytes are few.
+STEM = 2
+
+
+class _Tree:
+    """Nodes of all contexts from ``STEM`` to ``depth`` bytes over some runs, level by level.
+
+    A node is one decision in one context: its key has the context's bytes and,
+    lowest, the bits of the next byte before the decision with a one in front.
+    """
+
+    def __init__(self, runs: np.ndarray, n: np.ndarray, depth: int) -> None:
+        byte = runs & 255
+        keys = np.concatenate([(runs >> 8 << 8) | (1 << k) | (byte >> (8 - k)) for k in range(8)])
+        self.bit = np.concatenate([(byte >> (7 - k)) & 1 for k in range(8)]).astype(bool)
+        n0, n1 = np.tile(n, 8) * ~self.bit, np.tile(n, 8) * self.bit
+        self.levels, longer = [], None
+        for d in range(depth, STEM - 1, -1):
+            keys, up = np.unique(keys & ((1 << (8 * d + 8)) - 1), return_inverse=True)
+            n0, n1 = (np.bincount(up, x, len(keys)) for x in (n0, n1))
+            own = _estimate(n0, n1, np.log)
+            every = own if longer is None else np.logaddexp(own, np.bincount(up, longer, len(keys))) - math.log(2)
+            self.levels.append((keys, up, n0, n1, own, every))
+            longer = every
+
+    def scores(self, state: pd.DataFrame) -> np.ndarray:
+        """Log10 probability of each run's byte; ``state`` has what the shorter contexts left."""
+        at = np.searchsorted(state["key"].to_numpy(np.int64), self.levels[-1][0])
+        before, rest, last = (state[c].to_numpy(float)[at] for c in ("before", "rest", "last"))
+        for k, (_, up, n0, n1, own, every) in enumerate(reversed(self.levels)):
+            deepest = k == len(self.levels) - 1
+            step = rest * (n1 + 0.5) / (n0 + n1 + 1)
+            weight = 1.0 if deepest else np.exp(own - math.log(2) - every)
+            last = np.where(n0 + n1 > 0, before + step, last)
+            before, rest = before + step * weight, rest * (1 - weight)
+            before, rest, last = before[up], rest[up], last[up]
+        return np.log10(np.where(self.bit, last, 1 - last)).reshape(8, -1).sum(axis=0)
 
 
 def run_scores(runs: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -98,39 +143,39 @@ def run_scores(runs: DataFrame, depth: int = DEPTH) -> DataFrame:
     be zero. A context never seen in training predicts as the longest part of
     it that was.
     """
-    byte = F.col("run").bitwiseAND(255)
-    # A decision is known by its context and the bits of the byte before it, with a one in front.
-    bits = runs.select("run", "n", F.explode(F.array(*[F.struct(
-        F.shiftright("run", 8).bitwiseOR(0).alias("context"),
-        (F.shiftright(byte, 8 - k) + (1 << k)).alias("node"),
-        F.shiftright(byte, 7 - k).bitwiseAND(1).alias("bit")) for k in range(8)])).alias("x")) \
-        .select("run", "n", (F.shiftleft("x.context", 8).bitwiseOR(F.col("x.node"))).alias("key"), "x.bit")
-    counted = bits.groupBy("key").agg(F.sum(F.col("n") * (1 - F.col("bit"))).alias("n0"),
-                                      F.sum(F.col("n") * F.col("bit")).alias("n1"))
-    levels = {depth: _settle(counted.withColumn("own", _estimate()).withColumn("all", F.col("own")), "level")}
-    for d in range(depth - 1, -1, -1):
-        summed = levels[d + 1].groupBy(F.col("key").bitwiseAND((1 << (8 * d + 8)) - 1).alias("key")).agg(
-            F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("all").alias("longer"))
-        own, longer = F.col("own"), F.col("longer")
-        levels[d] = _settle(summed.withColumn("own", _estimate()).withColumn(
-            "all", F.greatest(own, longer) + F.log1p(F.exp(-F.abs(own - longer))) - math.log(2)), "level")
-    mixed = None
-    for d in range(depth + 1):
-        level = levels[d].withColumn("one", (F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)) \
-            .withColumn("weight", F.exp(F.col("own") - math.log(2) - F.col("all")) if d < depth else F.lit(1.0))
-        if mixed is None:
-            level = level.withColumn("before", F.lit(0.0)).withColumn("rest", F.lit(1.0)).withColumn("last", F.lit(0.5))
-        else:
-            above = mixed.withColumnRenamed("key", "shorter")
-            level = level.join(above, F.col("key").bitwiseAND((1 << (8 * d)) - 1) == F.col("shorter"))
-        seen = F.col("n0") + F.col("n1") > 0
-        step = F.col("rest") * F.col("one")
-        mixed = level.select(
-            "key", (F.col("before") + step * F.col("weight")).alias("before"),
-            (F.col("rest") * (1 - F.col("weight"))).alias("rest"),
-            F.when(seen, F.col("before") + step).otherwise(F.col("last")).alias("last"))
-    chosen = F.when(F.col("bit") == 1, F.col("last")).otherwise(1 - F.col("last"))
-    return bits.join(mixed.select("key", "last"), "key").groupBy("run").agg(F.sum(F.log10(chosen)).alias("score"))
+
+    def part(stem: Column) -> Column:
+        return F.pmod(F.xxhash64(stem.bitwiseAND((1 << (8 * STEM)) - 1)), F.lit(256)).alias("part")
+
+    def sums(group: pd.DataFrame) -> pd.DataFrame:
+        keys, _, n0, n1, _, every = _Tree(group["run"].to_numpy(), group["n"].to_numpy(), depth).levels[-1]
+        return pd.DataFrame({"key": keys, "n0": n0, "n1": n1, "all": every})
+
+    def mix(group: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+        tree = _Tree(group["run"].to_numpy(), group["n"].to_numpy(), depth)
+        return pd.DataFrame({"run": group["run"], "score": tree.scores(state.sort_values("key"))})
+
+    runs = runs.select(part(F.shiftright("run", 8)), "run", "n")
+    levels = {STEM: _settle(runs.groupBy("part").applyInPandas(
+        sums, "key long, n0 double, n1 double, all double"), "level")}
+    own, longer = F.col("own"), F.col("longer")
+    for d in range(STEM - 1, -1, -1):
+        levels[d] = levels[d + 1].groupBy(F.col("key").bitwiseAND((1 << (8 * d + 8)) - 1).alias("key")).agg(
+            F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("all").alias("longer")) \
+            .withColumn("own", _estimate(F.col("n0"), F.col("n1"), F.log)).withColumn(
+            "all", F.greatest(own, longer) + F.log1p(F.exp(-F.abs(own - longer))) - math.log(2))
+    state = levels[0].select("key", F.lit(0.0).alias("before"), F.lit(1.0).alias("rest"), F.lit(0.5).alias("last"))
+    for d in range(STEM):
+        step = F.col("rest") * (F.col("n1") + 0.5) / (F.col("n0") + F.col("n1") + 1)
+        weight = F.exp(own - math.log(2) - F.col("all"))
+        mixed = levels[d].join(state, "key").select(
+            F.col("key").alias("shorter"), (F.col("before") + step * weight).alias("before"),
+            (F.col("rest") * (1 - weight)).alias("rest"),
+            F.when(F.col("n0") + F.col("n1") > 0, F.col("before") + step).otherwise(F.col("last")).alias("last"))
+        state = levels[d + 1].select("key").join(
+            mixed, F.col("key").bitwiseAND((1 << (8 * d + 8)) - 1) == F.col("shorter")).drop("shorter")
+    state = state.select(part(F.shiftright("key", 8)), "key", "before", "rest", "last")
+    return runs.groupBy("part").cogroup(state.groupBy("part")).applyInPandas(mix, "run long, score double")
 
 
 def _score(depth: int, train_tokens: int, distinct: int, ends: int):
@@ -143,6 +188,11 @@ def _score(depth: int, train_tokens: int, distinct: int, ends: int):
         runs, scores = runs[order], known.loc[is_run, "score"].to_numpy(float)[order]
         counts = np.append(known.loc[~is_run, "score"].to_numpy(float), ends)
         place = {bytes(w): k for k, w in enumerate(known.loc[~is_run, "word"])}
+        return pd.concat([score(docs.iloc[k:k + AT_ONCE], runs, scores, counts, place)
+                          for k in range(0, len(docs), AT_ONCE)])
+
+    def score(docs: pd.DataFrame, runs: np.ndarray, scores: np.ndarray, counts: np.ndarray,
+              place: dict[bytes, int]) -> pd.DataFrame:
         tokens = _tokens(docs["text"])
         keys, starts = _runs(tokens, depth)
         score = np.add.reduceat(scores[np.searchsorted(runs, keys)], starts)
@@ -184,9 +234,9 @@ def text_scores(docs: DataFrame, held_out: Column | None = None, depth: int = DE
     ends = rows.where("not held_out").count()
     scored = run_scores(_settle(runs, "runs"), depth)
     known = (
-        counted.where("run is not null").select("batch", "run").distinct().join(scored, "run")
+        counted.where("run is not null").select("batch", "run").join(scored, "run")
         .select("batch", "run", F.lit(None).cast("binary").alias("word"), "score")
-        .union(counted.where("word is not null").select("batch", "word").distinct().join(words, "word")
+        .union(counted.where("word is not null").select("batch", "word").join(words, "word")
                .select("batch", F.lit(None).cast("long"), "word", F.col("n").cast("double")))
     )
     score = _score(depth, (seen[0] or 0) + ends, seen[1] + (ends > 0), ends)

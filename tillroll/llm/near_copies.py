@@ -23,9 +23,9 @@ from tillroll.llm.shingles import mix, shingles
 from tillroll.sources.store import ensure_checkpoint_dir
 
 SIMILARITY = 0.8
-# With 12 sketches of 3 runs, a pair at similarity 0.8 shares none with probability 0.0002.
-SKETCHES = 12
-RUNS = 3
+# With 24 sketches of 5 runs, a pair at similarity 0.8 shares none with probability 0.0001.
+SKETCHES = 24
+RUNS = 5
 
 
 def sketch(runs: np.ndarray, sketches: int = SKETCHES, size: int = RUNS) -> np.ndarray:
@@ -89,7 +89,7 @@ def content_key(text: str | Column) -> Column:
 
 
 def linked(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame],
-           centres: Sequence[int] = (1, 8)) -> DataFrame:
+           centres: Sequence[int] = (1, 8, 64)) -> DataFrame:
     """``node`` and ``root`` of all nodes that confirmed links within buckets connect.
 
     ``buckets`` has ``key``, ``node`` and ``weight``; ``confirm`` keeps those of
@@ -101,7 +101,7 @@ def linked(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     compared in the first round and in every later one.
     """
     heaviest = Window.partitionBy("key").orderBy(F.desc("weight"), "node")
-    rest, found, rooted, turn = buckets, None, None, 0
+    rest, rooted, turn = buckets, None, 0
     while True:
         top = centres[min(turn, len(centres) - 1)]
         middle = (rest.withColumn("place", F.row_number().over(heaviest)).where(F.col("place") <= top)
@@ -113,8 +113,7 @@ def linked(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame],
                  .distinct().checkpoint())
         links = confirm(pairs).checkpoint()
         if rooted is None or not links.isEmpty():
-            found = links if found is None else found.union(links)
-            rooted = components(found)
+            rooted = components(links if rooted is None else links.union(rooted))
         left = (rest.select("key", "node", "weight").join(
             middle.select("key", F.col("centre").alias("node")), ["key", "node"], "left_anti")
             .join(rooted, "node", "left")
