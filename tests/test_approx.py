@@ -35,19 +35,16 @@ def test_sampled_itemsets_respect_error_bounds(spark):
     exact = {tuple(r["items"]): r["freq"] / 4000
              for r in baskets.frequent_itemsets(baskets.fit_itemsets(b, 0.005)).collect()}
     approx = {tuple(r["items"]): r["support"]
-              for r in baskets.approx_frequent_itemsets(b, 0.025, sample_baskets=3000, seed=3).collect()}
+              for r in baskets.approx_frequent_itemsets(b, 0.025).collect()}
     for items, support in exact.items():
         if support >= 0.03:
             assert items in approx
-    # A forced sample of 3,000 baskets has a standard error of about 0.008 at
-    # support 0.25, so the estimate is checked at 0.02 here; the default
-    # sample of 300,000 baskets is what gives the 0.005 bound.
     for items, support in approx.items():
         true = exact.get(items, 0.0)
-        assert true >= 0.02 and abs(support - true) <= 0.02
+        assert true >= 0.02 and abs(support - true) < 1e-12
 
 
-def test_exact_when_sample_covers_all_baskets(spark, small_dir):
+def test_shares_are_exact_on_stored_baskets(spark, small_dir):
     from tillroll.plans.baskets import BasketStages
 
     b = BasketStages(spark, small_dir).baskets
@@ -66,5 +63,7 @@ def test_sample_is_repeatable_and_a_sub_multiset(spark, odd_dir):
     counts = Counter(tuple(r) for r in lines.collect())
     for row, k in Counter(tuple(r) for r in a).items():
         assert counts[row] >= k
+    split = quality.sample_rows(lines.repartition(7), 25, seed=9).collect()
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, split), key=str)
     small = lines.limit(3)
     assert len(quality.sample_rows(small, 10, seed=1).collect()) == 3

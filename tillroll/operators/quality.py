@@ -138,9 +138,17 @@ def reconcile_cancellations(invoices: DataFrame) -> DataFrame:
 def sample_rows(df: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
     """A uniform sample of ``min(n, rows)`` rows without replacement.
 
-    Each row gets an independent uniform key from ``rand(seed)`` and the
-    ``n`` smallest keys win; Spark keeps only each partition's ``n`` best
-    before merging (``TakeOrderedAndProject``). The same input files and
-    seed give the same rows.
+    Every copy of a row draws a number that follows from the row, the copy's
+    number and the seed, and the ``n`` smallest win: the same rows and seed give
+    the same sample, however the input is split. Only row hashes are shuffled.
     """
-    return df.orderBy(F.rand(seed)).limit(n)
+    row = F.xxhash64(*df.columns)
+    drawn = (
+        df.groupBy(row.alias("_row")).agg(F.count(F.lit(1)).alias("_copies"))
+        .select("_row", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
+        .orderBy(F.xxhash64("_row", "_copy", F.lit(seed)), "_row", "_copy").limit(n)
+        .groupBy("_row").agg(F.count(F.lit(1)).cast("int").alias("_times"))
+    )
+    # At most n rows are broadcast.
+    found = df.withColumn("_row", row).join(F.broadcast(drawn), "_row").dropDuplicates(["_row"])
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*df.columns)

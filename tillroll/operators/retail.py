@@ -613,10 +613,12 @@ def revenue_pareto(goods: DataFrame, k: int = 100) -> DataFrame:
     ranked = per_product.withColumn(
         "sales_rank", F.rank().over(Window.orderBy(F.desc_nulls_last("sales_amount")))
     ).where(F.col("sales_rank") <= k)
-    # Decimal division keeps the share exact enough to round half up at 2 places.
+    # Hundredths of a percent, rounded half up once: whole halves of the total, in integers.
+    halves = (F.abs("sales_amount").cast("decimal(30,3)") * F.lit(20000)).cast("decimal(38,3)")
+    whole = F.abs(total).cast("decimal(34,3)")
+    hundredths = F.when(whole != 0, F.call_function("div", halves + whole, whole * F.lit(2)))
     with_share = ranked.withColumn(
-        "pct_of_total",
-        F.round(F.try_divide(F.col("sales_amount") * F.lit(100), total), 2).cast("double"),
+        "pct_of_total", F.signum("sales_amount") * F.signum(total) * hundredths / 100.0
     )
     running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return with_share.select(

@@ -167,6 +167,12 @@ def adf_regression(x: np.ndarray, k: int) -> tuple[float | None, int]:
 ADF_SCHEMA = "symbol string, statistic double, lag_order int, p_value double, n_obs int"
 
 
+def cube_root(n: int) -> int:
+    """Largest whole number whose cube is at most ``n``; 0 below 1."""
+    root = round(max(n, 0) ** (1.0 / 3.0))
+    return root - 1 if root**3 > max(n, 0) else root
+
+
 def adf_test(series: DataFrame, value: str = "adj_close", lags: int | None = None) -> DataFrame:
     """Augmented Dickey-Fuller test with constant and trend, one row per symbol.
 
@@ -177,7 +183,7 @@ def adf_test(series: DataFrame, value: str = "adj_close", lags: int | None = Non
         pdf = pdf.sort_values("date")
         x = pdf["v"].to_numpy(dtype=float)
         n = len(x)
-        k = lags if lags is not None else int(math.floor((n - 1) ** (1.0 / 3.0))) if n > 1 else 0
+        k = lags if lags is not None else cube_root(n - 1)
         stat, rows = adf_regression(x, k) if n > 2 else (None, 0)
         p = adf_p_value(stat, rows) if stat is not None else None
         return pd.DataFrame(
@@ -205,7 +211,10 @@ def training_pairs(split: DataFrame, value: str = "log_return") -> DataFrame:
 
 
 def fit_ar1_css(split: DataFrame, value: str = "log_return") -> DataFrame:
-    """Conditional least squares AR(1) with a mean: OLS of each return on the previous."""
+    """Conditional least squares AR(1) with a mean: OLS of each return on the previous.
+
+    Every symbol of ``split`` gets a row; without enough pairs its estimates are null.
+    """
     pairs = training_pairs(split, value)
     stats = pairs.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_pairs"),
@@ -215,6 +224,7 @@ def fit_ar1_css(split: DataFrame, value: str = "log_return") -> DataFrame:
         F.regr_syy("y", "x").alias("_syy"),
         F.regr_sxy("y", "x").alias("_sxy"),
     )
+    stats = split.select("symbol").distinct().join(stats, "symbol", "left").fillna(0, "n_pairs")
     ok = (F.col("n_pairs") >= 3) & (F.col("_sxx") > 0)
     phi = F.when(ok, F.col("_slope"))
     icpt = F.when(ok, F.col("_icpt"))
@@ -339,8 +349,11 @@ def fit_ar1(split: DataFrame, value: str = "log_return") -> DataFrame:
         -F.col("m") / 2.0 * (F.log(2 * math.pi * F.col("sigma2")) + 1)
         + F.log(1 - F.col("phi") * F.col("phi")) / 2.0,
     )
-    models = stats.select("symbol", "m", "last_value", fittable.alias("_ok")).join(
-        fitted.drop("m", "last_value"), "symbol", "left"
+    known = stats.select("symbol", "m", "last_value", fittable.alias("_ok"))
+    models = (
+        split.select("symbol").distinct().join(known, "symbol", "left")
+        .fillna(0, "m").fillna(False, "_ok")
+        .join(fitted.drop("m", "last_value"), "symbol", "left")
     )
     return models.select(
         "symbol",

@@ -292,6 +292,6 @@ SELECT symbol,
        CASE WHEN n >= 3 AND sxx > 0 THEN a END AS intercept,
        CASE WHEN n >= 3 AND sxx > 0 THEN a / (1 - b) END AS mean,
        CASE WHEN n >= 3 AND sxx > 0 THEN (syy - sxy * sxy / sxx) / n END AS sigma2,
-       CAST(n AS INTEGER) AS n_pairs
-FROM g
+       CAST(coalesce(n, 0) AS INTEGER) AS n_pairs
+FROM (SELECT DISTINCT symbol FROM ({CHRONOLOGICAL_SPLIT_SQL}) s) LEFT JOIN g USING (symbol)
 """

@@ -25,6 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
 
+# Part of every fingerprint: raise it when a stage's rows change for the same input, so that
+# stages stored by earlier code are not reused.
+STAGES_VERSION = 2
+
 
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -108,7 +112,7 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     Stages built from the same input files share a fingerprint, so a rerun
     finds them; changed input files give a new fingerprint and a rebuild.
     """
-    parts = []
+    parts = [f"stages {STAGES_VERSION}"]
     for path in paths:
         fs = _fs(spark, path)
         p = _jvm_path(spark, path)

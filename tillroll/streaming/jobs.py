@@ -21,6 +21,7 @@ tag of the stored table, so a batch replayed after a restart is skipped.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,12 @@ def _query_name(name: str) -> str:
     return f"{name}_{uuid.uuid4().hex[:8]}"
 
 
+def _batch_tag(batch: DataFrame, checkpoint_dir: str, batch_id: int) -> str:
+    """Names a micro-batch after its stream too: a new checkpoint counts from zero again."""
+    stream = json.loads(store.read_text(batch.sparkSession, f"{checkpoint_dir}/metadata"))["id"]
+    return f"{stream}.{batch_id}"
+
+
 def _start(df: DataFrame, checkpoint_dir: str, sink, name: str, available_now: bool,
            output_mode: str = "update") -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint_dir).queryName(_query_name(name))
@@ -66,7 +73,7 @@ def start_latest_bars(spark: SparkSession, landing_dir: str, table_dir: str, che
     feed = read_feed(spark, landing_dir, PRICE_BARS, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge.upsert_bars(batch.sparkSession, table_dir, batch, f"stream{batch_id}")
+        merge.upsert_bars(batch.sparkSession, table_dir, batch, _batch_tag(batch, checkpoint_dir, batch_id))
 
     return _start(feed, checkpoint_dir, sink, "latest_bars", available_now, "append")
 
@@ -79,7 +86,7 @@ def start_invoices(spark: SparkSession, landing_dir: str, voids: DataFrame, tabl
     cleaned = ops.clean_transactions(lines, voids)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_lines_into_invoices(batch.sparkSession, table_dir, batch, f"stream{batch_id}")
+        merge.merge_lines_into_invoices(batch.sparkSession, table_dir, batch, _batch_tag(batch, checkpoint_dir, batch_id))
 
     return _start(cleaned, checkpoint_dir, sink, "invoices", available_now, "append")
 
@@ -96,7 +103,7 @@ def start_revenue_by_country(spark: SparkSession, landing_dir: str, voids: DataF
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        tag = f"stream{batch_id}"
+        tag = _batch_tag(batch, checkpoint_dir, batch_id)
         if not store.batch_done(session, table_dir, tag):
             store.commit_version(session, table_dir, batch, tag)
 
