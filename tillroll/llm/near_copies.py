@@ -10,7 +10,7 @@ connected components of the confirmed links.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -88,8 +88,7 @@ def content_key(text: str | Column) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))))
 
 
-def linked(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame],
-           centres: Sequence[int] = (1, 8, 64)) -> DataFrame:
+def linked(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``node`` and ``root`` of all nodes that confirmed links within buckets connect.
 
     ``buckets`` has ``key``, ``node`` and ``weight``; ``confirm`` keeps those of
@@ -97,14 +96,13 @@ def linked(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     nodes of a bucket are compared with all its others and then leave it, as all
     their links are known. A bucket is done once the nodes left in it are
     connected, so no class is split, and a large group of copies costs one
-    comparison per copy instead of all its pairs. ``centres`` counts the nodes
-    compared in the first round and in every later one.
+    comparison per copy instead of all its pairs. One node of a bucket is compared
+    in the first round, and twice as many in each later one.
     """
     heaviest = Window.partitionBy("key").orderBy(F.desc("weight"), "node")
     rest, rooted, turn = buckets, None, 0
     while True:
-        top = centres[min(turn, len(centres) - 1)]
-        middle = (rest.withColumn("place", F.row_number().over(heaviest)).where(F.col("place") <= top)
+        middle = (rest.withColumn("place", F.row_number().over(heaviest)).where(F.col("place") <= 2**turn)
                   .select("key", F.col("node").alias("centre"), *(["root"] if turn else [])))
         met = rest.withColumnRenamed("root", "own").join(middle, "key").where("node != centre")
         if turn:
