@@ -36,7 +36,9 @@ SAFE_SPACE = re.compile(
     r" (?=[^\x09-\x0d\x1c-\x20\x85\xa0  -     　])"
 )
 # Entries that a worker's tables may hold before they start anew.
-MOST_KEPT = 600_000
+MOST_KEPT = 300_000
+# Characters that are cut into words at a time; a longer text is taken alone.
+PORTION = 2_000_000
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -124,6 +126,18 @@ class Vocabulary:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
+        out: list[bytes] = []
+        portion: list[str] = []
+        size = 0
+        for text in texts:
+            if portion and size + len(text) > PORTION:
+                out += self._encode(portion)
+                portion, size = [], 0
+            portion.append(text)
+            size += len(text)
+        return out + self._encode(portion)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         if max(len(self._words), len(self._chunks)) > MOST_KEPT:
             self._words, self._chunks = {}, {}
         if len(self._pairs) > 10 * MOST_KEPT:

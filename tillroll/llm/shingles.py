@@ -8,7 +8,7 @@ import xxhash
 # Near copies are judged on runs of this many words.
 WORDS = 5
 # Words that a worker remembers before it starts anew.
-MOST_KEPT = 1_000_000
+MOST_KEPT = 300_000
 
 
 class _Hashes(dict):
