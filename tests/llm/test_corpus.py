@@ -26,6 +26,7 @@ from tillroll.llm import (
     token_trees,
 )
 from tillroll.llm.components import components
+from tillroll.llm.shingles import shingles
 
 DOCS = "doc_id long, text string, source string, node string, key int"
 
@@ -120,6 +121,25 @@ def test_near_copies_share_a_class(spark, odd_docs, no_docs):
     assert near_copies.near_copy_classes(no_docs).count() == 0
 
 
+def test_near_copy_classes_match_all_pairs(spark):
+    # Made-up copies with more and more changed words: many lie just beyond the limit of the first text.
+    rng, base = random.Random(5), prose(22, 150).split()
+    texts = [" ".join("changed" + str(rng.random()) if rng.random() < k / 4000 else w for w in base) for k in range(90)]
+    runs = [shingles(t) for t in texts]
+    root = list(range(len(texts)))
+    for a, one in enumerate(runs):
+        for b, other in enumerate(runs[:a]):
+            differing = len(set(one.tolist()) ^ set(other.tolist()))
+            marks = [near_copies.parity_mark(x).view("uint8") for x in (one, other)]
+            assert sum(int(x).bit_count() for x in marks[0] ^ marks[1]) <= differing
+            if near_copies.aligned_similarity(one, other) >= near_copies.SIMILARITY:
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_copies.near_copy_classes(docs).collect()
+    assert len(set(root)) > 1
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root))
+
+
 def test_components_match_brute_force(spark):
     rng = random.Random(2)
     links = [(rng.randint(0, 300), rng.randint(0, 300)) for _ in range(220)] + [(k, k + 1) for k in range(400, 440)]

@@ -3,8 +3,9 @@
 A sketch takes the few smallest of a text's occurrence-labelled five-word runs
 under one random order and keeps them in text order, so two texts share it when
 they agree in both content and sequence. Texts with equal sketches meet in a
-bucket, where links are confirmed by aligning their runs, and classes are the
-connected components of the confirmed links.
+bucket. Parity marks rule out most pairs there that differ too much; the others
+are confirmed by aligning their runs. Classes are the connected components of
+the confirmed links.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ SIMILARITY = 0.8
 # With 24 sketches of 5 runs, a pair at similarity 0.8 shares none with probability 0.0001.
 SKETCHES = 24
 RUNS = 5
+# Bits of a parity mark, as a power of two.
+MARK_BITS = 9
+# In each round of comparisons so many times the texts of a bucket are compared as in the last.
+GROWTH = 8
 
 
 def sketch(runs: np.ndarray, sketches: int = SKETCHES, size: int = RUNS) -> np.ndarray:
@@ -43,6 +48,16 @@ def sketch(runs: np.ndarray, sketches: int = SKETCHES, size: int = RUNS) -> np.n
     return keys.view(np.int64)
 
 
+def parity_mark(runs: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of runs falls on them.
+
+    A run that only one of two texts has changes one bit, so marks never differ
+    in more bits than the texts do in runs.
+    """
+    counts = np.bincount((runs >> np.uint64(64 - MARK_BITS)).astype(np.int64), minlength=1 << MARK_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def aligned_similarity(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY) -> float:
     """Runs in the best alignment of two texts over all runs of either.
 
@@ -70,6 +85,20 @@ def _sketches(text: pd.Series) -> pd.Series:
     return pd.Series([sketch(shingles(t)) for t in text], dtype=object)
 
 
+@F.pandas_udf(T.StructType([T.StructField("runs", T.IntegerType()),
+                            T.StructField("bits", T.ArrayType(T.LongType()))]))
+def _marks(text: pd.Series) -> pd.DataFrame:
+    runs = [shingles(t) for t in text]
+    return pd.DataFrame({"runs": [len(x) for x in runs], "bits": [parity_mark(x) for x in runs]})
+
+
+def may_be_alike(one: Column, other: Column, least: float) -> Column:
+    """False only for marks of texts that are less alike than ``least``."""
+    changed = sum((F.bit_count(F.get(one["bits"], F.lit(k)).bitwiseXOR(F.get(other["bits"], F.lit(k))))
+                   for k in range((1 << MARK_BITS) // 64)), F.lit(0))
+    return changed <= (one["runs"] + other["runs"]) * ((1 - least) / (1 + least)) + 1e-6
+
+
 def _similarity(one: Column, other: Column, least: float) -> Column:
     @F.pandas_udf(T.DoubleType())
     def run(one: pd.Series, other: pd.Series) -> pd.Series:
@@ -88,23 +117,27 @@ def content_key(text: str | Column) -> Column:
     return F.unhex(F.md5(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))))
 
 
-def linked(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+           possible: Callable[[Column, Column], Column]) -> DataFrame:
     """``node`` and ``root`` of all nodes that confirmed links within buckets connect.
 
-    ``buckets`` has ``key``, ``node`` and ``weight``; ``confirm`` keeps those of
-    the candidate pairs ``a``, ``b`` that are links. In each round the heaviest
+    ``buckets`` has ``key``, ``node``, ``weight`` and ``mark``; ``possible`` tells
+    from two marks whether their nodes can be linked, and ``confirm`` keeps those
+    of the candidate pairs ``a``, ``b`` that are links. In each round the heaviest
     nodes of a bucket are compared with all its others and then leave it, as all
     their links are known. A bucket is done once the nodes left in it are
     connected, so no class is split, and a large group of copies costs one
     comparison per copy instead of all its pairs. One node of a bucket is compared
-    in the first round, and twice as many in each later one.
+    in the first round, and ``GROWTH`` times as many in each later one.
     """
     heaviest = Window.partitionBy("key").orderBy(F.desc("weight"), "node")
     rest, rooted, turn = buckets, None, 0
     while True:
-        middle = (rest.withColumn("place", F.row_number().over(heaviest)).where(F.col("place") <= 2**turn)
-                  .select("key", F.col("node").alias("centre"), *(["root"] if turn else [])))
-        met = rest.withColumnRenamed("root", "own").join(middle, "key").where("node != centre")
+        middle = (rest.withColumn("place", F.row_number().over(heaviest)).where(F.col("place") <= GROWTH**turn)
+                  .select("key", F.col("node").alias("centre"), F.col("mark").alias("centre_mark"),
+                          *(["root"] if turn else [])))
+        met = (rest.withColumnRenamed("root", "own").join(middle, "key")
+               .where((F.col("node") != F.col("centre")) & possible(F.col("mark"), F.col("centre_mark"))))
         if turn:
             met = met.where("own != root")
         pairs = (met.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
@@ -112,10 +145,10 @@ def linked(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> Dat
         links = confirm(pairs).checkpoint()
         if rooted is None or not links.isEmpty():
             rooted = components(links if rooted is None else links.union(rooted))
-        left = (rest.select("key", "node", "weight").join(
+        left = (rest.select("key", "node", "weight", "mark").join(
             middle.select("key", F.col("centre").alias("node")), ["key", "node"], "left_anti")
             .join(rooted, "node", "left")
-            .select("key", "node", "weight", F.coalesce("root", "node").alias("root")))
+            .select("key", "node", "weight", "mark", F.coalesce("root", "node").alias("root")))
         open_ = left.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
             .where("low < high").select("key")
         rest, turn = left.join(open_, "key").checkpoint(), turn + 1
@@ -133,7 +166,7 @@ def content_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     shared = buckets.join(shared, "key").checkpoint()
     wanted = shared.select("node").distinct()
     bodies = (texts.join(wanted.hint("shuffle_hash"), "node", "left_semi")
-              .dropDuplicates(["node"]).checkpoint())
+              .dropDuplicates(["node"]).withColumn("mark", _marks("text")).checkpoint())
 
     def confirm(pairs: DataFrame) -> DataFrame:
         return (
@@ -143,7 +176,8 @@ def content_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
             .select("a", "b")
         )
 
-    return linked(shared, confirm)
+    marked = shared.join(bodies.select("node", "mark"), "node").checkpoint()
+    return linked(marked, confirm, lambda one, other: may_be_alike(one, other, least))
 
 
 def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
