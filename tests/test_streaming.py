@@ -7,6 +7,9 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tillroll.operators import retail as ops
 from tillroll.sources.schemas import INVOICE_LINES, INVOICE_VOIDS, PRICE_BARS
 from tillroll.streaming import jobs, merge
@@ -39,9 +42,9 @@ def test_latest_bars_stream_restarts_without_double_application(spark):
     assert got == {2: 1.5, 3: 1.1, 4: 1.2}
 
 
-def line(no, qty, price, country, day, hour=9):
+def line(no, qty, price, country, day, hour=9, loaded_day=None):
     return (no, "10001", "CUP", qty, dt.datetime(2021, 3, day, hour), Decimal(price), 7, country,
-            dt.datetime(2021, 3, day, 23))
+            dt.datetime(2021, 3, loaded_day or day, 23))
 
 
 def test_running_revenue_equals_batch(spark):
@@ -64,7 +67,21 @@ def test_running_revenue_equals_batch(spark):
     assert got == want == {"Ireland": 3.0, "France": 2.0}
 
 
-def test_daily_sales_close_after_lateness(spark):
+def test_an_invoice_table_refuses_a_new_checkpoint(spark):
+    root = fresh_dir()
+    voids = spark.createDataFrame([], INVOICE_VOIDS)
+    deliver(spark, [line("1", 1, "1.000", "UK", 1)], INVOICE_LINES, f"{root}/landing", "d1")
+    start = lambda ck: jobs.start_invoices(spark, f"{root}/landing/*", voids, f"{root}/table", f"{root}/{ck}")
+    jobs.run_to_end(start("ck"))
+    deliver(spark, [line("1", 2, "1.000", "UK", 1)], INVOICE_LINES, f"{root}/landing", "d2")
+    jobs.run_to_end(start("ck"))
+    with pytest.raises(StreamingQueryException, match="count twice"):
+        jobs.run_to_end(start("other"))
+    assert [r.item_quantity for r in merge.read_invoice_state(spark, f"{root}/table").collect()] == [3]
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_daily_sales_close_after_lateness(spark, files):
     root = fresh_dir()
     landing, sink, ck = f"{root}/landing", f"{root}/daily", f"{root}/ck"
     voids = spark.createDataFrame([], INVOICE_VOIDS)
@@ -72,13 +89,15 @@ def test_daily_sales_close_after_lateness(spark):
             INVOICE_LINES, landing, "d1")
     deliver(spark, [line("3", 4, "1.000", "UK", 10)], INVOICE_LINES, landing, "d2")
     deliver(spark, [line("6", 32, "1.000", "UK", 11)], INVOICE_LINES, landing, "d2b")
-    # Arrives after the watermark (day 10 minus two days) passed day 1 and
-    # a batch has closed it: it no longer counts.
-    deliver(spark, [line("4", 8, "1.000", "UK", 1, hour=12)], INVOICE_LINES, landing, "d3")
+    # Loaded ten days after its invoice: it does not count, whatever the batch it comes in.
+    deliver(spark, [line("4", 8, "1.000", "UK", 1, hour=12, loaded_day=11)], INVOICE_LINES, landing, "d3")
     deliver(spark, [line("5", 16, "1.000", "UK", 20)], INVOICE_LINES, landing, "d4")
-    jobs.run_to_end(jobs.start_daily_sales(spark, f"{landing}/*", voids, sink, ck))
+    jobs.run_to_end(jobs.start_daily_sales(spark, f"{landing}/*", voids, sink, ck, max_files_per_trigger=files))
+    jobs.run_to_end(jobs.start_late_sales(spark, f"{landing}/*", voids, f"{root}/late", f"{root}/ck_late"))
+    assert [r.invoice_no for r in spark.read.parquet(f"{root}/late").collect()] == ["4"]
     days = {r["sales_date"]: (r["lines"], float(r["revenue"]))
             for r in spark.read.parquet(sink).collect()}
     assert days[dt.date(2021, 3, 1)] == (1, 1.0)
     assert days[dt.date(2021, 3, 2)] == (1, 2.0)
-    assert dt.date(2021, 3, 20) not in days
+    # Every line is counted, late, or of a day that is still open.
+    assert days.keys() == {dt.date(2021, 3, day) for day in (1, 2, 10, 11)}

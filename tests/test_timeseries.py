@@ -67,6 +67,13 @@ def test_adf_statistic_with_one_lag(bars):
     assert 0.01 <= row["p_value"] <= 0.99
 
 
+def test_adf_statistic_does_not_depend_on_the_price_level():
+    x = np.cumsum(np.random.default_rng(3).normal(size=300)) + 50
+    statistic, rows = ts.adf_regression(x, 6)
+    assert ts.adf_regression(x / 1e6, 6) == (pytest.approx(statistic, rel=1e-6), rows)
+    assert ts.adf_regression(np.full(300, 0.01), 6)[0] is None
+
+
 def test_log_returns_and_split(bars):
     r = prices.log_returns(bars)
     values = by_date(r, "log_return")

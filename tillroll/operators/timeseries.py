@@ -151,14 +151,16 @@ def adf_regression(x: np.ndarray, k: int) -> tuple[float | None, int]:
     for j in range(1, k + 1):
         cols.append(d[ts - 1 - j])
     X = np.column_stack(cols)
-    xtx = X.T @ X
-    if np.linalg.matrix_rank(xtx) < X.shape[1]:
+    # Columns of equal length: whether the design is singular does not depend on the price level.
+    length = np.linalg.norm(X, axis=0)
+    X = X / np.where(length > 0, length, 1.0)
+    if np.linalg.matrix_rank(X) < X.shape[1]:
         return None, rows
-    beta = np.linalg.solve(xtx, X.T @ y)
+    q, r = np.linalg.qr(X)
+    beta = np.linalg.solve(r, q.T @ y)
     resid = y - X @ beta
     sigma2 = float(resid @ resid) / (rows - k - 3)
-    cov = sigma2 * np.linalg.inv(xtx)
-    se = math.sqrt(cov[2, 2]) if cov[2, 2] > 0 else 0.0
+    se = math.sqrt(sigma2) * float(np.linalg.norm(np.linalg.inv(r)[2]))
     if se == 0.0:
         return None, rows
     return float(beta[2] / se), rows

@@ -14,6 +14,8 @@ checkpoint folder, so a stopped job restarts where it left off:
 - ``start_daily_sales``: regular sales per country and invoice day in
   event-time windows that close after a lateness allowance (watermark);
   closed days are appended to a Parquet sink.
+- ``start_late_sales``: the regular lines that came too late for their day,
+  appended to a Parquet sink of their own.
 
 Sinks that merge use ``foreachBatch`` with the micro-batch id as the batch
 tag of the stored table, so a batch replayed after a restart is skipped.
@@ -24,7 +26,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -67,6 +69,19 @@ def _start(df: DataFrame, checkpoint_dir: str, sink, name: str, available_now: b
     return writer.start()
 
 
+def _append(df: DataFrame, sink_dir: str, checkpoint_dir: str, name: str,
+            available_now: bool) -> StreamingQuery:
+    writer = (
+        df.writeStream.format("parquet")
+        .option("path", sink_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+        .queryName(_query_name(name))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def start_latest_bars(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                       available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
     """Keep ``table_dir`` equal to the latest version of every delivered bar."""
@@ -81,12 +96,21 @@ def start_latest_bars(spark: SparkSession, landing_dir: str, table_dir: str, che
 def start_invoices(spark: SparkSession, landing_dir: str, voids: DataFrame, table_dir: str,
                    checkpoint_dir: str, available_now: bool = True,
                    max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Maintain the invoice state table from a stream of invoice lines."""
+    """Maintain the invoice state table from a stream of invoice lines.
+
+    A table belongs to one stream: a new checkpoint would read all files again
+    and count their lines twice, so a batch for another stream's table fails.
+    """
     lines = read_feed(spark, landing_dir, INVOICE_LINES, max_files_per_trigger)
     cleaned = ops.clean_transactions(lines, voids)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_lines_into_invoices(batch.sparkSession, table_dir, batch, _batch_tag(batch, checkpoint_dir, batch_id))
+        tag = _batch_tag(batch, checkpoint_dir, batch_id)
+        newest = store.committed_attempt(batch.sparkSession, f"{table_dir}/versions")
+        if newest and newest.rsplit("/", 1)[1].split("-", 1)[1].rsplit(".", 1)[0] != tag.rsplit(".", 1)[0]:
+            raise ValueError(f"{table_dir} was not built from the checkpoint {checkpoint_dir}: "
+                             "lines would count twice. Use its own checkpoint or a new table")
+        merge.merge_lines_into_invoices(batch.sparkSession, table_dir, batch, tag)
 
     return _start(cleaned, checkpoint_dir, sink, "invoices", available_now, "append")
 
@@ -110,20 +134,37 @@ def start_revenue_by_country(spark: SparkSession, landing_dir: str, voids: DataF
     return _start(revenue, checkpoint_dir, sink, "revenue_by_country", available_now, "complete")
 
 
+def in_time(lateness: str) -> Column:
+    """True for lines loaded within ``lateness`` after their invoice day, and not before their invoice."""
+    day_end = F.date_trunc("day", F.col("invoice_date").cast("timestamp")) + F.expr("interval 1 day")
+    loaded = F.col("loaded_at").cast("timestamp")
+    return F.coalesce((F.col("invoice_date") <= F.col("loaded_at"))
+                      & (loaded < day_end + F.expr(f"interval {lateness}")), F.lit(False))
+
+
+def start_late_sales(spark: SparkSession, landing_dir: str, voids: DataFrame, sink_dir: str,
+                     checkpoint_dir: str, lateness: str = "2 days", available_now: bool = True,
+                     max_files_per_trigger: int = 1) -> StreamingQuery:
+    """Regular lines that ``start_daily_sales`` does not count, appended to ``sink_dir``."""
+    lines = read_feed(spark, landing_dir, INVOICE_LINES, max_files_per_trigger)
+    late = ops.regular_sales(ops.clean_transactions(lines, voids)).where(~in_time(lateness))
+    return _append(late, sink_dir, checkpoint_dir, "late_sales", available_now)
+
+
 def start_daily_sales(spark: SparkSession, landing_dir: str, voids: DataFrame, sink_dir: str,
                       checkpoint_dir: str, lateness: str = "2 days", available_now: bool = True,
                       max_files_per_trigger: int = 1) -> StreamingQuery:
     """Regular sales per country and invoice day, each day closed after ``lateness``.
 
-    The watermark is the latest invoice time seen minus ``lateness``. A day
-    is appended to ``sink_dir`` exactly once, in the micro-batch after the
-    watermark passes its end. Lines within the allowance always count;
-    later lines are dropped once a micro-batch has run with the advanced
-    watermark (as in Spark, a line arriving in the very batch that follows
-    the advance may still be counted).
+    A line counts if its own ``loaded_at`` lies within the allowance, so the
+    result does not depend on how files are batched; ``start_late_sales``
+    keeps the others. Files must arrive in the order of ``loaded_at``. The
+    watermark is the latest invoice time seen minus ``lateness``, which no
+    line in time can fall behind. A day is appended to ``sink_dir`` exactly
+    once, when the watermark passes its end; the last days stay open.
     """
     lines = read_feed(spark, landing_dir, INVOICE_LINES, max_files_per_trigger)
-    regular = ops.regular_sales(ops.clean_transactions(lines, voids))
+    regular = ops.regular_sales(ops.clean_transactions(lines, voids)).where(in_time(lateness))
     # Watermarks need an instant: read the wall-clock invoice time as UTC so
     # that one-day windows are wall-clock days whatever the session zone.
     zone = F.current_timezone()
@@ -142,15 +183,7 @@ def start_daily_sales(spark: SparkSession, landing_dir: str, voids: DataFrame, s
             "revenue",
         )
     )
-    writer = (
-        daily.writeStream.format("parquet")
-        .option("path", sink_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .queryName(_query_name("daily_sales"))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _append(daily, sink_dir, checkpoint_dir, "daily_sales", available_now)
 
 
 def run_to_end(query: StreamingQuery) -> None:
