@@ -240,3 +240,10 @@ def test_byte_probabilities_sum_to_one(spark):
     scored = context_mixing.run_scores(spark.createDataFrame(runs, "run long, n long"), 4).collect()
     odds = {r.run & 255: 10**r.score for r in scored}
     assert math.isclose(sum(odds.values()), 1, rel_tol=1e-6) and odds[101] > 0.2 > odds[97]
+
+
+def test_sixth_byte_back_decides(spark):
+    runs = [(int.from_bytes(first + b"bcdef" + after, "big"), 50 if (first, after) in ((b"x", b"1"), (b"y", b"2")) else 0)
+            for first in (b"x", b"y") for after in (b"1", b"2")]
+    scored = {r.run: 10**r.score for r in context_mixing.run_scores(spark.createDataFrame(runs, "run long, n long")).collect()}
+    assert all((scored[run] > 0.8) == (n > 0) for run, n in runs)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.store import store_root
 
 # Bytes of context, two at least. A run (context and next byte) fits a 64-bit key up to six.
-DEPTH = 4
+DEPTH = 6
 BATCH_BYTES = 32 * 1024 * 1024
 # Texts that a task turns into runs at once.
 AT_ONCE = 500
@@ -75,10 +75,10 @@ def _count(depth: int):
                 words.update(dict.fromkeys(found, 0) if held_out else found)
         runs = pd.concat(runs)
         runs = runs.groupby(level=0).sum()
-        out = pd.concat([pd.DataFrame({"run": runs.index, "n": runs.to_numpy()}),
-                         pd.DataFrame({"word": list(words), "n": list(words.values())})], ignore_index=True)
-        return out.reindex(columns=["run", "word", "n"]).astype({"run": "Int64"}).assign(
-            batch=docs["batch"].iloc[0])[["batch", "run", "word", "n"]]
+        # Words have run 0, not null: pandas would turn the column into floats, which cut long keys.
+        out = pd.concat([pd.DataFrame({"run": runs.index, "word": None, "n": runs.to_numpy()}),
+                         pd.DataFrame({"run": 0, "word": list(words), "n": list(words.values())})], ignore_index=True)
+        return out.assign(batch=docs["batch"].iloc[0])[["batch", "run", "word", "n"]]
 
     return run
 
@@ -182,7 +182,7 @@ def _score(depth: int, train_tokens: int, distinct: int, ends: int):
     scale = math.log10(train_tokens + 0.1 * (distinct + 1))
 
     def run(docs: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        is_run = known["run"].notna()
+        is_run = known["word"].isna()
         runs = known.loc[is_run, "run"].to_numpy(np.int64)
         order = np.argsort(runs)
         runs, scores = runs[order], known.loc[is_run, "score"].to_numpy(float)[order]
@@ -228,16 +228,16 @@ def text_scores(docs: DataFrame, held_out: Column | None = None, depth: int = DE
         F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
     counted = _settle(rows.groupBy("batch").applyInPandas(_count(depth), "batch long, run long, word binary, n long"),
                       "counts")
-    runs = counted.where("run is not null").groupBy("run").agg(F.sum("n").alias("n"))
+    runs = counted.where("word is null").groupBy("run").agg(F.sum("n").alias("n"))
     words = _settle(counted.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "words")
     seen = words.where("n > 0").agg(F.sum("n"), F.count(F.lit(1))).first()
     ends = rows.where("not held_out").count()
     scored = run_scores(_settle(runs, "runs"), depth)
     known = (
-        counted.where("run is not null").select("batch", "run").join(scored, "run")
+        counted.where("word is null").select("batch", "run").join(scored, "run")
         .select("batch", "run", F.lit(None).cast("binary").alias("word"), "score")
         .union(counted.where("word is not null").select("batch", "word").join(words, "word")
-               .select("batch", F.lit(None).cast("long"), "word", F.col("n").cast("double")))
+               .select("batch", F.lit(0).cast("long"), "word", F.col("n").cast("double")))
     )
     score = _score(depth, (seen[0] or 0) + ends, seen[1] + (ends > 0), ends)
     return rows.groupBy("batch").cogroup(known.groupBy("batch")).applyInPandas(
