@@ -162,6 +162,14 @@ def test_repeated_passages_are_found_inside_paragraphs(spark, odd_docs, no_docs)
     assert repeated_passages.repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_with_a_word_put_in(spark):
+    words = prose(35, 60).split()
+    rows = [(1, f"{prose(36, 70)} {' '.join(words)} {prose(37, 70)}"),
+            (2, f"{prose(38, 80)} {' '.join([*words[:30], 'extra', *words[30:]])} {prose(39, 60)}")]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {1, 2} and len({r.passage_id for r in found}) == 1
+
+
 def test_leaked_items_are_found_and_dropped(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(k, prose(40 + k, 30)) for k in range(30)] + [(98, None), (99, "")], "item_id long, text string")
     rows = [(300, f"{prose(80, 70)} {prose(43, 30)} {prose(81, 20)}"), (301, prose(82, 200)), (302, prose(44, 10))]
