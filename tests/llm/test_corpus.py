@@ -170,6 +170,19 @@ def test_repeated_passages_with_a_word_put_in(spark):
     assert {r.doc_id for r in found} == {1, 2} and len({r.passage_id for r in found}) == 1
 
 
+def test_frequent_lines_do_not_hide_repeated_passages(spark):
+    # An earlier document has only the line in the middle of each passage.
+    rows = []
+    for k in range(40):
+        line = prose(1000 + k, 25)
+        passage = f"{prose(1100 + k, 12)} {line} {prose(1200 + k, 13)}"
+        rows += [(k, f"{prose(1300 + k, 60)} {line} {prose(1400 + k, 60)}"),
+                 (100 + k, f"{prose(1500 + k, 60)} {passage} {prose(1600 + k, 60)}"),
+                 (200 + k, f"{prose(1700 + k, 50)} {passage} {prose(1800 + k, 50)}")]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {*range(100, 140), *range(200, 240)}
+
+
 def test_leaked_items_are_found_and_dropped(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(k, prose(40 + k, 30)) for k in range(30)] + [(98, None), (99, "")], "item_id long, text string")
     rows = [(300, f"{prose(80, 70)} {prose(43, 30)} {prose(81, 20)}"), (301, prose(82, 200)), (302, prose(44, 10))]
