@@ -227,6 +227,18 @@ def test_quotes_rebuild_conversations(spark):
     assert quote_links.conversations(mail.limit(0)).count() == 0
 
 
+def test_signatures_do_not_outvote_the_message_replied_to(spark):
+    # Made-up mail: one sender's signature in every message, and a message sent twice.
+    end = "Thanks,\nBob Smith\nSales team"
+    texts = [f"Price list\n{end}", f"Invoice?\n{end}", "> Invoice?\n> Thanks,\n> Bob Smith\n> Sales team\nSent.",
+             "> Invoice?\n> Thanks,\n> Bob Smith\nWhich one?", f"Invoice?\n{end}",
+             "> Invoice?\n> Thanks,\n> Bob Smith\n> Sales team\nAgain."]
+    mail = spark.createDataFrame([("l", k, k, t) for k, t in enumerate(texts, 1)],
+                                 "list_id string, message_id long, sent int, text string")
+    links = {r.message_id: r.parent_id for r in quote_links.reply_links(mail).collect()}
+    assert links == {3: 2, 4: 2, 6: 5}
+
+
 def test_shards_fit_and_split_only_where_needed(spark, odd_docs, no_docs):
     rows = [(k if k % 3 else None, "x" * (k % 50)) for k in range(3000)] + [(1, "y" * 40)] * 500
     docs = spark.createDataFrame(rows, "doc_id long, text string")

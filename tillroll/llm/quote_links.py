@@ -1,14 +1,14 @@
 """Conversations rebuilt from the quotations in messages.
 
-Lines that begin with ``>`` are quoted, once per mark. The passages quoted at
-the first level are looked up among what earlier messages wrote themselves;
-the message with most of them is the one replied to. Chains of replies are
-then followed to their first message by doubling steps.
+Lines that begin with ``>`` are quoted, once per mark. All that a message quotes,
+deeper levels too, is looked up as a whole among earlier messages. If none has
+it, single lines decide, and those that few messages have count most. Chains of
+replies are then followed to their first message by doubling steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.store import ensure_checkpoint_dir
@@ -25,36 +25,61 @@ def quote_lines(text: str | Column) -> Column:
     ))
 
 
-def _passages(lines: str, level: int) -> Column:
-    """Hashes of the normalised lines at one level, then that of all of them together."""
-    own = F.filter(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: F.trim(
-        F.regexp_replace(F.lower(x["line"]), r"[\s\p{Punct}]+", " "))), lambda x: x != "")
-    return F.when(F.size(own) > 0, F.array_distinct(F.concat(
-        F.transform(own, lambda x: F.xxhash64(x)), F.array(F.xxhash64(F.array_join(own, "\n"), F.lit("all"))))
-    )).otherwise(F.array().cast("array<bigint>"))
+def _below(lines: str, marks: int) -> Column:
+    """The normalised lines with at least so many marks, and their levels without these."""
+    return F.filter(F.transform(F.filter(lines, lambda x: x["level"] >= marks), lambda x: F.struct(
+        (x["level"] - marks).alias("level"),
+        F.trim(F.regexp_replace(F.lower(x["line"]), r"[\s\p{Punct}]+", " ")).alias("line"),
+    )), lambda x: x["line"] != "")
+
+
+def _earlier(wrote: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``quoted`` passages that earlier messages have: the ``latest`` of these and their number ``n``."""
+    rows = wrote.withColumn("writer", F.col("message_id")).union(quoted.withColumn("writer", F.lit(None)))
+    before = (Window.partitionBy("passage").orderBy("sent", F.col("writer").isNotNull(), "message_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumn("latest", F.last("writer", ignorenulls=True).over(before))
+            .withColumn("n", F.count("writer").over(before))
+            .where("writer is null and n > 0").drop("writer"))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
     """``message_id`` and ``parent_id`` of every message that quotes an earlier one of its list.
 
     ``messages`` has ``list_id``, ``message_id``, ``sent`` (any order) and
-    ``text``. If several messages wrote a passage, the earliest counts. Most
-    passages decide, then the latest message.
+    ``text``. The latest message with all that is quoted counts; its deepest
+    quotations may be left out. For partial quotations, messages with the rarest
+    quoted line are weighed by all quoted lines, each by how few messages have it.
     """
-    lines = messages.where("message_id is not null").select(
-        "list_id", "message_id", "sent", quote_lines("text").alias("lines"))
-
-    def passages(level: int) -> DataFrame:
-        return lines.select("list_id", "message_id", "sent", F.explode(_passages("lines", level)).alias("passage"))
-
-    wrote = passages(0).groupBy("list_id", "passage").agg(
-        F.min(F.struct("sent", "message_id")).alias("first"))
-    quoted = passages(1).distinct()
-    met = quoted.join(wrote, quoted["list_id"].eqNullSafe(wrote["list_id"])
-                      & (quoted["passage"] == wrote["passage"])).where("first.sent < sent")
-    counted = met.groupBy("message_id", "first").agg(F.count(F.lit(1)).alias("n"))
-    return counted.groupBy("message_id").agg(
-        F.max(F.struct("n", "first")).getField("first").getField("message_id").alias("parent_id"))
+    lines = messages.where("message_id is not null and sent is not null").select(
+        "list_id", "message_id", "sent", quote_lines("text").alias("lines")).select(
+        "list_id", "message_id", "sent", _below("lines", 0).alias("own"), _below("lines", 1).alias("quoted"))
+
+    def passages(hashes: Column) -> DataFrame:
+        return lines.select("message_id", "sent", F.explode(hashes).alias("passage")).distinct()
+
+    def whole(block: Column) -> Column:
+        return F.xxhash64("list_id", F.lit("all"), block)
+
+    def single(block: str) -> Column:
+        return F.transform(block, lambda x: F.xxhash64("list_id", x["level"], x["line"]))
+
+    levels = F.array_distinct(F.transform("own", lambda x: x["level"]))
+    blocks = passages(F.transform(levels, lambda k: whole(F.filter("own", lambda x: x["level"] <= k))))
+    asked = passages(F.when(F.size("quoted") > 0, F.array(whole(F.col("quoted")))))
+    answers = _earlier(blocks, asked).groupBy("message_id").agg(F.max_by("latest", "sent").alias("parent_id"))
+
+    wrote = passages(single("own"))
+    partial = passages(single("quoted")).join(answers, "message_id", "left_anti")
+    met = _earlier(wrote, partial).withColumn("fewest", F.min("n").over(Window.partitionBy("message_id")))
+    writers = wrote.select("passage", F.col("message_id").alias("writer"), F.col("sent").alias("written"))
+    possible = (met.where("n = fewest").join(writers, "passage").where("written < sent")
+                .select("message_id", "writer", "written").distinct())
+    weighed = (possible.join(met.select("message_id", "passage", "n"), "message_id")
+               .join(writers.select("passage", "writer").distinct(), ["passage", "writer"])
+               .groupBy("message_id", "writer", "written").agg(F.round(F.sum(1 / F.col("n")), 9).alias("weight")))
+    return answers.union(weighed.groupBy("message_id").agg(
+        F.max(F.struct("weight", "written", "writer")).getField("writer").alias("parent_id")))
 
 
 def follow(links: DataFrame) -> DataFrame:
