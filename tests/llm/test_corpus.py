@@ -121,6 +121,14 @@ def test_near_copies_share_a_class(spark, odd_docs, no_docs):
     assert near_copies.near_copy_classes(no_docs).count() == 0
 
 
+def test_short_near_copies_always_meet():
+    for size in (8, 9, 10):
+        for seed in range(300):
+            text = prose(seed, size)
+            one, other = (near_copies.sketch(shingles(t)) for t in (text, text + " more"))
+            assert set(one.tolist()) & set(other.tolist())
+
+
 def test_near_copy_classes_match_all_pairs(spark):
     # Made-up copies with more and more changed words: many lie just beyond the limit of the first text.
     rng, base = random.Random(5), prose(22, 150).split()

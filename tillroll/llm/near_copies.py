@@ -27,6 +27,8 @@ SIMILARITY = 0.8
 # With 24 sketches of 5 runs, a pair at similarity 0.8 shares none with probability 0.0001.
 SKETCHES = 24
 RUNS = 5
+# Alike texts of up to so many runs differ by one run at most; keys without each run let them always meet.
+SHORT = 7
 # Bits of a parity mark, as a power of two.
 MARK_BITS = 9
 # In each round of comparisons so many times the texts of a bucket are compared as in the last.
@@ -34,7 +36,10 @@ GROWTH = 8
 
 
 def sketch(runs: np.ndarray, sketches: int = SKETCHES, size: int = RUNS) -> np.ndarray:
-    """``sketches`` hashes, each of the ``size`` smallest runs in text order."""
+    """``sketches`` hashes, each of the ``size`` smallest runs in text order.
+
+    Short texts also have a hash of all runs and, from five on, one without each.
+    """
     if not len(runs):
         return np.empty(0, np.int64)
     seeds = mix(np.arange(1, sketches + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -45,6 +50,12 @@ def sketch(runs: np.ndarray, sketches: int = SKETCHES, size: int = RUNS) -> np.n
     keys = seeds.copy()
     for k in range(size):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + runs[lowest[:, k]])
+    if len(runs) <= SHORT:
+        for rest in [runs, *(np.delete(runs, k) for k in range(len(runs) if len(runs) >= 5 else 0))]:
+            key = np.full(1, len(rest), np.uint64)
+            for k in range(len(rest)):
+                key = mix(key * np.uint64(0x9E3779B97F4A7C15) + rest[k:k + 1])
+            keys = np.append(keys, key)
     return keys.view(np.int64)
 
 
