@@ -219,6 +219,18 @@ def test_forest_tells_secrets_from_look_alikes(spark, odd_docs, no_docs):
     assert secret_scan.secret_report(no_docs).count() == 0
 
 
+def test_every_value_of_a_word_is_a_candidate(spark):
+    # Made-up credentials.
+    one, two = "9f8e7d6c5b4a39281706f5e4d3c2b1a0", "77aa66bb55cc44dd33ee22ff11009988"
+    texts = [f'{{"api_key":"{one}","secret":"{two}"}}', f"https://host.net/x?token={one}&format=parquet",
+             "log in with password: hunter2 now", "PASSWORD=correcthorse"]
+    docs = spark.createDataFrame([(k, t, "s") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    masked = [r.text for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()]
+    assert masked[0] == '{"api_key":"[secret]","secret":"[secret]"}'
+    assert "token=[secret]&" in masked[1]
+    assert masked[2:] == ["log in with password: [secret] now", "PASSWORD=[secret]"]
+
+
 def test_quotes_rebuild_conversations(spark):
     # Made-up mail: an answer with nested quotes, a second branch, and odd rows.
     rows = [("l", 1, 1, "Shall we meet?\nOn Monday."), ("l", 2, 2, "> Shall we meet?\n> On Monday.\nYes, gladly."),

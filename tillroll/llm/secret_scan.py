@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 from tillroll.llm.quality_rules import let
 
 CREDENTIAL = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth)"
+# What may stand between a name and its value, and before the name's end.
+ASSIGNS = r"""["'\]]*(?:[=:]+)["'(\[]*"""
+PART = r"[\w+/.@%~-]"
+JOINED = CREDENTIAL + r"[\w.-]*" + ASSIGNS + PART
+# A value with the name joined to it, if any. The name of a short credential is no value itself.
+VALUE = rf"(?:([\w.-]+){ASSIGNS})?(?<!{PART})(?![\w.-]*{CREDENTIAL}[\w.-]*{ASSIGNS}\w)({PART}{{6,}}=*)"
+# Passwords are often plain words: their name decides.
+PASSWORD = r"""(?i)(passw|pwd)[\w.-]*["'\]]*[\s=:]+\S+$"""
 HARMLESS = r"(?i)(example|sample|dummy|test|placeholder|checksum|sha1|sha256|md5|commit|uuid|version)"
 COMMON_WORDS = (
     "access account admin application class code config content data default document example file "
@@ -34,19 +42,26 @@ def candidates(text: str | Column, path: str | Column) -> Column:
 
     def pick(words: Column) -> Column:
         def assigned(i: Column) -> Column:
-            return F.get(words, i - 1).isin("=", ":", ":=") & F.get(words, i - 2).rlike(CREDENTIAL)
+            return (F.get(words, i - 1).isin("=", ":", ":=") & F.get(words, i - 2).rlike(CREDENTIAL)
+                    | F.get(words, i - 1).rlike(CREDENTIAL + r"""[\w.-]*["'\]]*[=:]+$""")
+                    | F.get(words, i).rlike(JOINED))
 
         found = F.filter(
             F.sequence(F.lit(0), F.size(words) - 1),
             lambda i: (F.length(F.get(words, i)) >= 12) & F.get(words, i).rlike("[0-9]")
             | F.coalesce(assigned(i), F.lit(False)),
         )
-        return F.filter(F.transform(found, lambda i: F.struct(
-            F.regexp_extract(F.get(words, i), r"(?:.*[=:(\"'])?([\w+/.@%~-]{6,}=*)", 1).alias("value"),
-            F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1), F.get(words, i)).alias("before"),
-            F.coalesce(F.get(words, i + 1), F.lit("")).alias("after"),
-            F.coalesce(path, F.lit("")).alias("path"),
-        )), lambda x: x["value"] != "")
+
+        def values(i: Column) -> Column:
+            names, all_values = (F.regexp_extract_all(F.get(words, i), F.lit(VALUE), F.lit(k)) for k in (1, 3))
+            return F.zip_with(names, all_values, lambda name, value: F.struct(
+                value.alias("value"),
+                F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1), F.nullif(name, F.lit("")), value).alias("before"),
+                F.coalesce(F.get(words, i + 1), F.lit("")).alias("after"),
+                F.coalesce(path, F.lit("")).alias("path"),
+            ))
+
+        return F.flatten(F.transform(found, values))
 
     return let(F.split(F.coalesce(text, F.lit("")), r"\s+"), pick)
 
@@ -122,7 +137,8 @@ def scan(docs: DataFrame, findings: DataFrame | None = None, into: str = "secret
         seen = features(x)
         score = seen["credential_before"] if model is None else let(
             F.array(*seen.values()), lambda values: forest_score(model, values))
-        return F.struct(x["value"].alias("value"), score.alias("score"))
+        named = x["before"].rlike(PASSWORD) & ~x["before"].rlike(HARMLESS)
+        return F.struct(x["value"].alias("value"), F.when(named, 1.0).otherwise(score).alias("score"))
 
     judged = F.transform(candidates("text", "source"), judge)
     return docs.withColumn(into, F.filter(judged, lambda x: x["score"] > 0.5))
