@@ -8,6 +8,7 @@ from tillroll.llm import (
     benchmark_leaks,
     bpe,
     context_mixing,
+    license_scan,
     near_copies,
     quality_rules,
     repeated_passages,
@@ -60,3 +61,8 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of every document."""
     return shards.shard_report(_table(spark, data_dir, "documents"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and notices in every document."""
+    return license_scan.license_report(_table(spark, data_dir, "documents"))
