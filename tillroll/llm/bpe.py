@@ -47,7 +47,7 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in the vocabulary."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in plain]
@@ -63,7 +63,7 @@ class Vocabulary:
         if kinds != {"ByteLevel"} or settings["normalizer"]:
             raise ValueError("only byte-level BPE without a normalizer is supported")
         self._model = Tokenizer.from_str(source).model
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         vocab = settings["model"]["vocab"]
         self._usable = {t: i for t, i in vocab.items() if self._merge(t) == [i]}
         self._longest: dict[str, int] = {}

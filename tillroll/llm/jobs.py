@@ -14,6 +14,7 @@ from tillroll.llm import (
     repeated_passages,
     secret_scan,
     shards,
+    token_alignment,
 )
 from tillroll.sources.tables import table_path
 
@@ -66,3 +67,8 @@ def plan_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License names and notices in every document."""
     return license_scan.license_report(_table(spark, data_dir, "documents"))
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document."""
+    return token_alignment.alignment_report(_table(spark, data_dir, "documents"))
