@@ -64,3 +64,14 @@ def test_retail_job_matches_sql(spark, odd_dir, name, sql):
 def test_retail_job_matches_sql_small(spark, small_dir, name):
     sql = dict(CASES)[name]
     assert_same_rows(getattr(jobs, name)(spark, small_dir), duck_query(small_dir, sql))
+
+
+def test_published_tables_answer_sql_and_follow_new_data(spark, odd_dir, small_dir):
+    for folder in (odd_dir, small_dir, small_dir):
+        assert_same_rows(jobs.publish_tables(spark, folder), duck_query(folder, jobs.PUBLISH_TABLES_SQL))
+    sold = spark.sql("""
+        SELECT p.stock_code, count(DISTINCT i.invoice_no) AS invoices
+        FROM sales_transactions t JOIN invoices i ON i.invoice_no = t.invoice_no
+        JOIN products p ON p.stock_code = t.stock_code
+        WHERE i.invoice_prefix IS NULL GROUP BY 1""")
+    assert sold.count() > 100

@@ -14,6 +14,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.joins import join_dimension
+
 from tillroll.sources.schemas import BAR_COLUMNS
 
 PRICE_FIELDS = ("open", "high", "low", "close", "volume", "adj_close")
@@ -138,3 +140,23 @@ def chronological_split(series: DataFrame, train_fraction: float = 0.9,
             F.when(F.col("position") <= F.col("_cut"), F.lit("train")).otherwise(F.lit("test")).alias("split"),
         )
     )
+
+
+def market_beta(returns: DataFrame, value: str = "log_return") -> DataFrame:
+    """How each symbol moves with the market: slope, intercept and explained share of its returns.
+
+    The market's return is the plain mean over all symbols of a day. Slope and
+    intercept are null with fewer than two returns or an even market, the
+    explained share also for constant returns.
+    """
+    market = returns.groupBy("date").agg(F.avg(value).alias("market"))
+    r, m = F.col(value), F.col("market")
+    seen = F.when(r.isNotNull(), m)
+    fits = join_dimension(returns.select("symbol", "date", value), market, "date").groupBy("symbol").agg(
+        F.regr_slope(r, m).alias("beta"), F.regr_intercept(r, m).alias("alpha"), F.regr_r2(r, m).alias("r_squared"),
+        F.count(r).cast("int").alias("n_obs"),
+        (F.min(seen) < F.max(seen)).alias("market_moves"), (F.min(r) < F.max(r)).alias("moves"),
+    )
+    return fits.select(
+        "symbol", *[F.when(F.col("market_moves"), F.col(c)).alias(c) for c in ("beta", "alpha")],
+        F.when(F.col("market_moves") & F.col("moves"), F.col("r_squared")).alias("r_squared"), "n_obs")

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import baskets as bops
 from tillroll.operators import recommend as rops
@@ -194,6 +195,26 @@ def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return rops.customer_recommendations(stages.model, stages.items, stages.ratings)
 
 
+def recommender_evaluation(spark: SparkSession, data_dir: str, cutoff: str = "2022-01-01 00:00:00",
+                           k: int = 5, seed: int = 42) -> DataFrame:
+    """How well ``k`` recommendations from purchases before ``cutoff`` foresee the later ones.
+
+    The model and the bestsellers beside it see only lines before the cutoff.
+    """
+    store.ensure_checkpoint_dir(spark)
+    retail = RetailStages(spark, data_dir)
+    goods = retail.goods_lines.where(F.col("customer_id").isNotNull())
+    earlier = F.col("invoice_date") < F.lit(cutoff).cast("timestamp_ntz")
+    train = goods.where(earlier)
+    ratings = store.materialize(
+        spark, retail.stage_dir(f"recommender/ratings_before_{cutoff[:10]}_{cutoff[11:].replace(':', '')}"),
+        lambda: rops.implicit_ratings(train))
+    offered = spark.createDataFrame([], "customer_id int, stock_code string")
+    if not ratings.isEmpty():
+        offered = rops.recommend_items(rops.fit_recommender(ratings, seed), rops.item_dictionary(ratings), k)
+    return rops.evaluate_recommendations(offered, rops.bestsellers(train, k), train, goods.where(~earlier), k)
+
+
 # ---------------------------------------------------------------- equivalent SQL
 
 INVOICE_BASKETS_SQL = f"""
@@ -296,3 +317,21 @@ FROM r JOIN ids USING (stock_code)
 ITEM_DICTIONARY_SQL = f"""
 SELECT DISTINCT stock_id, stock_code, description FROM ({IMPLICIT_RATINGS_SQL}) r
 """
+
+# The bestsellers' half of the evaluation, and whom it covers.
+BESTSELLER_EVALUATION_SQL = f"""
+WITH g AS MATERIALIZED (
+  SELECT DISTINCT customer_id, stock_code, invoice_date < TIMESTAMP '2022-01-01' AS earlier
+  FROM ({GOODS_LINES_SQL}) x WHERE customer_id IS NOT NULL
+),
+top AS (SELECT stock_code FROM g WHERE earlier GROUP BY 1 ORDER BY count(DISTINCT customer_id) DESC, 1 LIMIT 5),
+hits AS (
+  SELECT customer_id, count(top.stock_code) AS n
+  FROM g LEFT JOIN top USING (stock_code)
+  WHERE NOT earlier AND customer_id IN (SELECT customer_id FROM g WHERE earlier)
+  GROUP BY 1
+)
+SELECT count(*) AS n_customers, avg(n / 5) AS popular_precision,
+       avg(CASE WHEN n > 0 THEN 1 ELSE 0 END) AS popular_hit_rate
+FROM hits
+"""

@@ -117,6 +117,11 @@ def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return PriceStages(spark, data_dir).returns
 
 
+def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta, alpha and explained share of each symbol's returns against all symbols' mean."""
+    return pops.market_beta(PriceStages(spark, data_dir).returns)
+
+
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return PriceStages(spark, data_dir).split
 
@@ -295,3 +300,22 @@ SELECT symbol,
        CAST(coalesce(n, 0) AS INTEGER) AS n_pairs
 FROM (SELECT DISTINCT symbol FROM ({CHRONOLOGICAL_SPLIT_SQL}) s) LEFT JOIN g USING (symbol)
 """
+
+MARKET_BETA_SQL = f"""
+WITH r AS MATERIALIZED (SELECT symbol, date, log_return AS r FROM ({LOG_RETURNS_SQL}) x),
+m AS (SELECT date, avg(r) AS m FROM r GROUP BY 1),
+c AS (
+  SELECT symbol, r, m, avg(r) OVER s AS mean_r, avg(CASE WHEN r IS NOT NULL THEN m END) OVER s AS mean_m
+  FROM r JOIN m USING (date) WINDOW s AS (PARTITION BY symbol)
+),
+s AS (
+  SELECT symbol, count(r) AS n, any_value(mean_r) AS mean_r, any_value(mean_m) AS mean_m,
+         sum((r - mean_r) * (m - mean_m)) AS rm, sum((r - mean_r) ** 2) AS rr,
+         sum(CASE WHEN r IS NOT NULL THEN (m - mean_m) ** 2 END) AS mm
+  FROM c GROUP BY 1
+)
+SELECT symbol, CASE WHEN n > 1 THEN rm / nullif(mm, 0) END AS beta,
+       CASE WHEN n > 1 THEN mean_r - rm / nullif(mm, 0) * mean_m END AS alpha,
+       CASE WHEN n > 1 THEN rm * rm / nullif(mm * rr, 0) END AS r_squared, CAST(n AS INTEGER) AS n_obs
+FROM s
+"""

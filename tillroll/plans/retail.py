@@ -322,6 +322,31 @@ def top_products_by_group(spark: SparkSession, data_dir: str, k: int = 10, group
     return ops.top_products_by_group(RetailStages(spark, data_dir).goods_lines, k, group)
 
 
+# ---------------------------------------------------------------- tables for SQL
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish cleaned transactions, invoices and products for SQL; one row per table.
+
+    ``sales_transactions``, ``invoices`` and ``products`` become views in the
+    catalogue over the stored Parquet data, so they outlive the session where
+    the catalogue does. Publishing again points them at the newest data.
+    """
+    stages = RetailStages(spark, data_dir)
+    published = {
+        "sales_transactions": (stages.cleaned, "cleaned_lines"),
+        "invoices": (stages.invoices, "invoices"),
+        "products": (stages.catalog, "product_catalog"),
+    }
+    reports = []
+    for name, (table, stage) in published.items():
+        path = store.committed_attempt(spark, stages.stage_dir(stage)).replace("`", "``")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+        reports.append(spark.table(name).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table_name"), "n_rows", F.array(*map(F.lit, table.columns)).alias("column_names")))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
 # ---------------------------------------------------------------- equivalent SQL
 
 CLEAN_LINES_SQL = """
@@ -702,3 +727,16 @@ SELECT count(*) FILTER (WHERE quantity IS NULL OR unit_price IS NULL) AS n_incom
        count(*) AS n_lines
 FROM invoice_lines
 """
+
+PUBLISH_TABLES_SQL = f"""
+SELECT 'sales_transactions' AS table_name, count(*) AS n_rows,
+       ['invoice_no', 'stock_code', 'description', 'quantity', 'invoice_date', 'unit_price', 'customer_id',
+        'country', 'loaded_at', 'invoice_status', 'invoice_prefix'] AS column_names
+FROM ({CLEAN_LINES_SQL}) t
+UNION ALL
+SELECT 'invoices', count(*), ['invoice_no', 'invoice_status', 'customer_id', 'country', 'invoice_date',
+                              'line_items', 'item_quantity', 'invoice_amount', 'invoice_prefix']
+FROM ({INVOICES_SQL}) i
+UNION ALL
+SELECT 'products', count(*), ['stock_code', 'description'] FROM ({PRODUCT_CATALOG_SQL}) p
+"""
