@@ -11,7 +11,9 @@ from decimal import Decimal
 
 import pytest
 
-from tillroll.sources.workbooks import WorkbookLayoutError, decode_workbook, read_workbooks
+from tests.conftest import data_root
+from tillroll.plans import ingestion
+from tillroll.sources.workbooks import WorkbookLayoutError, decode_workbook, read_workbooks, sync_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -79,7 +81,49 @@ def test_read_workbooks_folder(spark):
             fh.write(xlsx(ROWS, HEADERS))
     with open(os.path.join(folder, "notes.txt"), "w") as fh:
         fh.write("not a workbook")
+    with open(os.path.join(folder, "~$a.xlsx"), "wb") as fh:
+        fh.write(b"owner")
     lines = read_workbooks(spark, folder)
     assert lines.count() == 4
     assert {r["invoice_no"] for r in lines.collect()} == {"536365", "C536366"}
     assert dict(lines.dtypes)["unit_price"] == "decimal(12,3)"
+
+
+FILES = "name string, modified_at timestamp_ntz, size_bytes long, content binary"
+HEADER_ROW = ROWS[:ROWS.index('<row r="2">')]
+
+
+def listed(spark, *files):
+    return spark.createDataFrame([(n, dt.datetime(2022, 1, day), len(c), c) for n, day, c in files], FILES)
+
+
+def test_only_new_and_changed_files_are_loaded(spark, tmp_path):
+    book, empty = xlsx(ROWS, HEADERS), xlsx(HEADER_ROW, HEADERS)
+    start = [("a", 2, book), ("b", 1, book), ("~$a", 1, b"owner"), ("c", 3, empty), ("d", 3, xlsx(HEADER_ROW, ["x"] * 8))]
+    manifest, lines = sync_workbooks(listed(spark, *start), str(tmp_path))
+    got = {r["name"]: (r["loaded"], r["n_lines"], r["same_as"]) for r in manifest.collect()}
+    assert got == {"a": (True, 2, "b"), "b": (True, 2, None), "~$a": (False, None, None), "c": (True, 0, None),
+                   "d": (False, None, None)}
+    assert lines.count() == 4
+
+    def loads():
+        return sorted(p.name for p in (tmp_path / "loads").glob("load=*"))
+
+    once = loads()
+    again, lines = sync_workbooks(listed(spark, *start), str(tmp_path))
+    assert loads() == once and again.count() == 5 and lines.count() == 4
+    # The lines of the changed file are replaced, those of the file that is gone are dropped.
+    manifest, lines = sync_workbooks(listed(spark, ("a", 5, empty), ("c", 3, empty), ("e", 6, book)), str(tmp_path))
+    assert {r["name"]: (r["n_lines"], r["same_as"]) for r in manifest.collect()} == {
+        "a": (0, "c"), "c": (0, None), "e": (2, None)}
+    assert {r.loaded_at.day for r in lines.collect()} == {6} and lines.count() == 2
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_delivered_workbooks_load(spark, folder):
+    data = os.path.join(data_root(), folder)
+    manifest = ingestion.workbook_manifest(spark, data).collect()
+    lines = ingestion.ingest_workbooks(spark, data)
+    assert sum(r["n_lines"] or 0 for r in manifest) == lines.count() > 1000
+    assert all(r["loaded"] != r["name"].startswith("~$") for r in manifest)
+    assert lines.where("invoice_date is null or invoice_no is null or country is null").count() == 0

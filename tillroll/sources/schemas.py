@@ -52,6 +52,14 @@ COUNTRIES = T.StructType(
     ]
 )
 
+WORKBOOK_FILES = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 # Workbook header names of the invoice-line export, in sheet order, and the
 # table column each one becomes.
 WORKBOOK_HEADERS = {
