@@ -35,7 +35,7 @@ def test_sampled_itemsets_respect_error_bounds(spark):
     exact = {tuple(r["items"]): r["freq"] / 4000
              for r in baskets.frequent_itemsets(baskets.fit_itemsets(b, 0.005)).collect()}
     approx = {tuple(r["items"]): r["support"]
-              for r in baskets.approx_frequent_itemsets(b, 0.025).collect()}
+              for r in baskets.itemset_shares(baskets.frequent_itemsets(baskets.fit_itemsets(b, 0.025)), b).collect()}
     for items, support in exact.items():
         if support >= 0.03:
             assert items in approx
@@ -50,7 +50,7 @@ def test_shares_are_exact_on_stored_baskets(spark, small_dir):
     b = BasketStages(spark, small_dir).baskets
     n = b.count()
     exact = {tuple(r["items"]): r["freq"] / n for r in BasketStages(spark, small_dir).itemsets.collect()}
-    approx = {tuple(r["items"]): r["support"] for r in baskets.approx_frequent_itemsets(b).collect()}
+    approx = {tuple(r["items"]): r["support"] for r in baskets.itemset_shares(baskets.frequent_itemsets(baskets.fit_itemsets(b)), b).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) < 1e-12 for k in exact)
 

@@ -34,6 +34,17 @@ def test_materialize_builds_once_and_ignores_uncommitted(spark):
     assert not store.committed_attempt(spark, stage).endswith("stale")
 
 
+def test_a_replaced_file_in_a_subfolder_changes_the_fingerprint(spark):
+    folder = fresh_dir()
+    spark.range(8).selectExpr("id", "id % 2 as half").write.partitionBy("half").parquet(f"{folder}/table")
+    before = store.fingerprint(spark, [f"{folder}/table"])
+    assert store.fingerprint(spark, [f"{folder}/table"]) == before
+    found = store.input_files(spark, f"{folder}/table").where("path like '%half=1%'").first()
+    # As long as before, but written later.
+    os.utime(found["path"].removeprefix("file:"), (1_000_000_000, 1_000_000_000))
+    assert store.fingerprint(spark, [f"{folder}/table"]) != before
+
+
 def bar(symbol, day, close, loaded):
     return (symbol, dt.date(2020, 1, day), 1.0, 2.0, 0.5, close, 10, close,
             dt.datetime(2020, 2, 1) + dt.timedelta(days=loaded))

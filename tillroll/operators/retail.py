@@ -606,7 +606,7 @@ def revenue_pareto(goods: DataFrame, k: int = 100) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("sales_quantity"),
         F.avg(F.col("unit_price").cast("double")).alias("avg_price"),
     )
-    total = per_product.agg(F.sum("sales_amount")).scalar()
+    total = goods.agg(F.sum(line_amount()).cast(AMOUNT_TYPE)).scalar()
     order = [
         F.desc_nulls_last("sales_amount"), F.asc("stock_code"), F.asc_nulls_first("description")
     ]

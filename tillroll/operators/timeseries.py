@@ -58,8 +58,7 @@ def sample_acf(x: np.ndarray) -> np.ndarray:
     if np.ptp(x) == 0:
         return np.full(lags, np.nan)
     z = x - x.mean()
-    full = np.correlate(z, z, mode="full")[n - 1:]
-    return full[1:lags + 1] / full[0]
+    return np.array([z[k:] @ z[:-k] for k in range(1, lags + 1)]) / (z @ z)
 
 
 def durbin_levinson(r: np.ndarray) -> np.ndarray:

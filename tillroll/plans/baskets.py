@@ -9,8 +9,10 @@ queries all read one fitted model.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
+from pyspark.ml.fpm import FPGrowthModel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,16 @@ from tillroll.plans.retail import GOODS_LINES_SQL, RetailStages
 from tillroll.sources import store
 
 
+def stored_model(spark: SparkSession, stage_dir: str, kind, fit: Callable):
+    """A fitted model of class ``kind``, saved once with a commit marker and loaded afterwards."""
+    done = store.committed_attempt(spark, stage_dir)
+    if done is None:
+        done = store.new_attempt_dir(stage_dir)
+        fit().save(done)
+        store.write_text(spark, f"{done}/{store.SUCCESS}", "")
+    return kind.load(done)
+
+
 class BasketStages:
     """Stored stages of the basket job for one set of input files."""
 
@@ -43,8 +55,11 @@ class BasketStages:
         )
 
     @cached_property
-    def model(self):
-        return bops.fit_itemsets(self.baskets, self.min_support, self.min_confidence)
+    def model(self) -> FPGrowthModel:
+        """The mined itemsets with their counts; rules and reports are derived from them."""
+        return stored_model(
+            self.spark, self._dir(f"model_{self.tag}"), FPGrowthModel,
+            lambda: bops.fit_itemsets(self.baskets, self.min_support, self.min_confidence))
 
     @cached_property
     def itemsets(self) -> DataFrame:
@@ -111,7 +126,9 @@ def basket_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bops.approx_frequent_itemsets(BasketStages(spark, data_dir).baskets)
+    """Frequent itemsets with their share of all baskets, from the stored counts."""
+    stages = BasketStages(spark, data_dir)
+    return bops.itemset_shares(stages.itemsets, stages.baskets)
 
 
 class RecommenderStages:
@@ -141,16 +158,9 @@ class RecommenderStages:
 
     @cached_property
     def model(self) -> ALSModel:
-        """The fitted model, saved once with a commit marker and loaded afterwards."""
-        stage = self._dir(f"model_seed{self.seed}")
-        done = store.committed_attempt(self.spark, stage)
-        if done is None:
-            store.ensure_checkpoint_dir(self.spark)
-            model = rops.fit_recommender(self.ratings, seed=self.seed)
-            done = store.new_attempt_dir(stage)
-            model.save(done)
-            store.write_text(self.spark, f"{done}/{store.SUCCESS}", "")
-        return ALSModel.load(done)
+        store.ensure_checkpoint_dir(self.spark)
+        return stored_model(self.spark, self._dir(f"model_seed{self.seed}"), ALSModel,
+                            lambda: rops.fit_recommender(self.ratings, seed=self.seed))
 
     @cached_property
     def recommendations(self) -> DataFrame:

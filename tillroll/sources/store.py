@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
@@ -106,11 +107,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
 
 
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file under ``path``, however deep, with its size and modification time."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select("path", "length", "modificationTime"))
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
-    """Short hash of the inputs' locations, sizes and modification times.
+    """Short hash of the input files' locations, sizes and modification times.
 
     Stages built from the same input files share a fingerprint, so a rerun
-    finds them; changed input files give a new fingerprint and a rebuild.
+    finds them; a new, changed or replaced file, in any subfolder, gives a new
+    fingerprint and a rebuild.
     """
     parts = [f"stages {STAGES_VERSION}"]
     for path in paths:
@@ -119,11 +127,11 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
         status = fs.getFileStatus(p)
         qualified = str(fs.makeQualified(p).toString())
         if status.isDirectory():
-            summary = fs.getContentSummary(p)
-            size, count = summary.getLength(), summary.getFileCount()
+            files = input_files(spark, path).agg(
+                F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+            parts.append(f"{qualified}|{files[0]}|{files[1]}")
         else:
-            size, count = status.getLen(), 1
-        parts.append(f"{qualified}|{size}|{count}|{status.getModificationTime()}")
+            parts.append(f"{qualified}|{status.getLen()}|1|{status.getModificationTime()}")
     return hashlib.sha256("\n".join(parts).encode("utf-8")).hexdigest()[:16]
 
 
