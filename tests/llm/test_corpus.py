@@ -259,6 +259,15 @@ def test_signatures_do_not_outvote_the_message_replied_to(spark):
     assert links == {3: 2, 4: 2, 6: 5}
 
 
+def test_message_ids_that_come_again_form_no_circle(spark):
+    # Made-up mail: message 1 was sent before and after the one that quotes it.
+    rows = [("l", 1, 1, "Are you there?"), ("l", 2, 5, "> Are you there?\nYes, I am."),
+            ("l", 1, 9, "> Yes, I am.\nAre you there?"), ("l", 3, 10, "> Yes, I am.\nGood.")]
+    mail = spark.createDataFrame(rows, "list_id string, message_id long, sent int, text string")
+    got = {r.message_id: (r.conversation_id, r.position) for r in quote_links.conversations(mail).collect()}
+    assert got == {1: (1, 0), 2: (1, 1), 3: (1, 2)}
+
+
 def test_shards_fit_and_split_only_where_needed(spark, odd_docs, no_docs):
     rows = [(k if k % 3 else None, "x" * (k % 50)) for k in range(3000)] + [(1, "y" * 40)] * 500
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -216,10 +216,19 @@ def decode(docs: DataFrame, ids: str = "token_ids", into: str = "decoded",
 
 def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Token count and fingerprints of the ids and of the decoded text, per document."""
-    coded = decode(encode(docs.select("doc_id", "text"), tokenizer=tokenizer), tokenizer=tokenizer)
-    return coded.select(
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer))
+
+    # Both ways in one function, so that a task has a single set of tables.
+    @F.pandas_udf("token_ids binary, decoded string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        words = vocabulary(shared.value)
+        for batch in batches:
+            ids = words.encode(batch.fillna(""))
+            yield pd.DataFrame({"token_ids": ids, "decoded": [words.decode(x) for x in ids]})
+
+    return docs.select("doc_id", run("text").alias("coded")).select(
         "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -50,6 +50,8 @@ def reply_links(messages: DataFrame) -> DataFrame:
     ``text``. The latest message with all that is quoted counts; its deepest
     quotations may be left out. For partial quotations, messages with the rarest
     quoted line are weighed by all quoted lines, each by how few messages have it.
+    A message id that comes again is as old as its earliest row, and a message
+    replies only to older ones, so links never form a circle.
     """
     lines = messages.where("message_id is not null and sent is not null").select(
         "list_id", "message_id", "sent", quote_lines("text").alias("lines")).select(
@@ -78,8 +80,12 @@ def reply_links(messages: DataFrame) -> DataFrame:
     weighed = (possible.join(met.select("message_id", "passage", "n"), "message_id")
                .join(writers.select("passage", "writer").distinct(), ["passage", "writer"])
                .groupBy("message_id", "writer", "written").agg(F.round(F.sum(1 / F.col("n")), 9).alias("weight")))
-    return answers.union(weighed.groupBy("message_id").agg(
+    links = answers.union(weighed.groupBy("message_id").agg(
         F.max(F.struct("weight", "written", "writer")).getField("writer").alias("parent_id")))
+    first = messages.groupBy("message_id").agg(F.min("sent").alias("first"))
+    older = first.select(F.col("message_id").alias("parent_id"), F.col("first").alias("older"))
+    return (links.join(first, "message_id").join(older, "parent_id").where("older < first")
+            .select("message_id", "parent_id"))
 
 
 def follow(links: DataFrame) -> DataFrame:
