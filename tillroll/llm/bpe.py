@@ -35,6 +35,9 @@ PRE_TOKEN = regex.compile(
 SAFE_SPACE = re.compile(
     r" (?=[^\x09-\x0d\x1c-\x20\x85\xa0  -     　])"
 )
+# Tokens are looked up by so many first letters; shorter ones by their length.
+BEGINNING = 4
+SHORTER = range(BEGINNING - 1, 0, -1)
 # Entries that a worker's tables may hold before they start anew.
 MOST_KEPT = 300_000
 # Characters that are cut into words at a time; a longer text is taken alone.
@@ -66,9 +69,12 @@ class Vocabulary:
         self._letters = byte_letters()
         vocab = settings["model"]["vocab"]
         self._usable = {t: i for t, i in vocab.items() if self._merge(t) == [i]}
-        self._longest: dict[str, int] = {}
+        # Lengths of the tokens that begin with the same few letters, longest first.
+        lengths: dict[str, set[int]] = {}
         for t in self._usable:
-            self._longest[t[0]] = max(len(t), self._longest.get(t[0], 0))
+            if len(t) >= BEGINNING:
+                lengths.setdefault(t[:BEGINNING], set()).add(len(t))
+        self._lengths = {t: sorted(n, reverse=True) for t, n in lengths.items()}
         self._text = {i: t for t, i in vocab.items()}
         self._added = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self._between = re.compile("|".join(map(re.escape, self._added)) or "(?!)")
@@ -84,15 +90,15 @@ class Vocabulary:
         return [t.id for t in self._model.tokenize(letters)]
 
     def _greedy(self, letters: str) -> list[int]:
-        ids, at, size, usable = [], 0, len(letters), self._usable.get
+        ids, at, size = [], 0, len(letters)
+        usable, lengths = self._usable.get, self._lengths.get
         while at < size:
-            token = None
-            end = min(size, at + self._longest[letters[at]])
-            while token is None:
-                token = usable(letters[at:end])
-                end -= 1
+            for n in (*lengths(letters[at:at + BEGINNING], ()), *SHORTER):
+                token = usable(letters[at:at + n])
+                if token is not None and at + n <= size:
+                    break
             ids.append(token)
-            at = end + 1
+            at += n
         return ids
 
     def _compatible(self, pairs: np.ndarray) -> np.ndarray:
@@ -112,7 +118,9 @@ class Vocabulary:
         """Encode words not met before."""
         if not words:
             return
-        letters = [w.encode().decode("latin-1").translate(self._letters) for w in words]
+        space = self._letters[0x20]
+        letters = [w.replace(" ", space) if w.isascii() and w.isprintable()
+                   else w.encode().decode("latin-1").translate(self._letters) for w in words]
         proposed = [self._greedy(x) for x in letters]
         sizes = np.fromiter(map(len, proposed), np.int64, len(proposed))
         ids = np.fromiter(chain.from_iterable(proposed), np.int64, int(sizes.sum()))
@@ -120,9 +128,9 @@ class Vocabulary:
         inside = word[1:] == word[:-1]
         pairs = ((ids[:-1] << 32) | ids[1:])[inside]
         failing = set(word[1:][inside][~self._compatible(pairs)].tolist()) if len(pairs) else set()
-        for k, w in enumerate(words):
-            tokens = self._merge(letters[k]) if k in failing else proposed[k]
-            self._words[w] = np.array(tokens, "<u4").tobytes()
+        packed, ends = ids.astype("<u4").tobytes(), (4 * sizes.cumsum()).tolist()
+        self._words.update((w, packed[start:end]) for w, start, end in zip(words, [0, *ends], ends))
+        self._words.update((words[k], np.array(self._merge(letters[k]), "<u4").tobytes()) for k in failing)
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
