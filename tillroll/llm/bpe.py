@@ -16,8 +16,9 @@ import os
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain, islice, zip_longest
+from itertools import accumulate, chain, islice, zip_longest
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -35,9 +36,6 @@ PRE_TOKEN = regex.compile(
 SAFE_SPACE = re.compile(
     r" (?=[^\x09-\x0d\x1c-\x20\x85\xa0  -     　])"
 )
-# Tokens are looked up by so many first letters; shorter ones by their length.
-BEGINNING = 4
-SHORTER = range(BEGINNING - 1, 0, -1)
 # Entries that a worker's tables may hold before they start anew.
 MOST_KEPT = 300_000
 # Characters that are cut into words at a time; a longer text is taken alone.
@@ -68,14 +66,15 @@ class Vocabulary:
         self._model = Tokenizer.from_str(source).model
         self._letters = byte_letters()
         vocab = settings["model"]["vocab"]
-        self._usable = {t: i for t, i in vocab.items() if self._merge(t) == [i]}
-        # Lengths of the tokens that begin with the same few letters, longest first.
-        lengths: dict[str, set[int]] = {}
-        for t in self._usable:
-            if len(t) >= BEGINNING:
-                lengths.setdefault(t[:BEGINNING], set()).add(len(t))
-        self._lengths = {t: sorted(n, reverse=True) for t, n in lengths.items()}
+        # Finds the longest tokens from left to right; those that merging never gives are left out.
+        self._longest = ahocorasick.Automaton()
+        for t, i in vocab.items():
+            if self._merge(t) == [i]:
+                self._longest.add_word(t, i)
+        self._longest.make_automaton()
         self._text = {i: t for t, i in vocab.items()}
+        self._sizes = np.zeros(max(self._text) + 1, np.int64)
+        self._sizes[list(self._text)] = list(map(len, vocab))
         self._added = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self._between = re.compile("|".join(map(re.escape, self._added)) or "(?!)")
         byte_of = {c: b for b, c in self._letters.items()}
@@ -89,17 +88,12 @@ class Vocabulary:
     def _merge(self, letters: str) -> list[int]:
         return [t.id for t in self._model.tokenize(letters)]
 
-    def _greedy(self, letters: str) -> list[int]:
-        ids, at, size = [], 0, len(letters)
-        usable, lengths = self._usable.get, self._lengths.get
-        while at < size:
-            for n in (*lengths(letters[at:at + BEGINNING], ()), *SHORTER):
-                token = usable(letters[at:at + n])
-                if token is not None and at + n <= size:
-                    break
-            ids.append(token)
-            at += n
-        return ids
+    def _greedy(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Longest tokens of all words in turn, and the word of each token."""
+        ends = np.cumsum([len(w) + 1 for w in words])
+        # No token holds a line end, so none reaches into the next word.
+        found = np.fromiter(chain.from_iterable(self._longest.iter_long("\n".join(words))), np.int64)
+        return found[1::2], np.searchsorted(ends, found[::2], side="right")
 
     def _compatible(self, pairs: np.ndarray) -> np.ndarray:
         """Whether the two tokens of each pair stay apart when merged on their own."""
@@ -121,16 +115,19 @@ class Vocabulary:
         space = self._letters[0x20]
         letters = [w.replace(" ", space) if w.isascii() and w.isprintable()
                    else w.encode().decode("latin-1").translate(self._letters) for w in words]
-        proposed = [self._greedy(x) for x in letters]
-        sizes = np.fromiter(map(len, proposed), np.int64, len(proposed))
-        ids = np.fromiter(chain.from_iterable(proposed), np.int64, int(sizes.sum()))
-        word = np.repeat(np.arange(len(words)), sizes)
+        ids, word = self._greedy(letters)
+        covered = np.bincount(word, self._sizes[ids], len(words))
+        failing = set(np.flatnonzero(covered != list(map(len, letters))).tolist())
         inside = word[1:] == word[:-1]
         pairs = ((ids[:-1] << 32) | ids[1:])[inside]
-        failing = set(word[1:][inside][~self._compatible(pairs)].tolist()) if len(pairs) else set()
-        packed, ends = ids.astype("<u4").tobytes(), (4 * sizes.cumsum()).tolist()
-        self._words.update((w, packed[start:end]) for w, start, end in zip(words, [0, *ends], ends))
-        self._words.update((words[k], np.array(self._merge(letters[k]), "<u4").tobytes()) for k in failing)
+        if len(pairs):
+            failing.update(word[1:][inside][~self._compatible(pairs)].tolist())
+        packed, ends = ids.astype("<u4").tobytes(), (4 * np.bincount(word, minlength=len(words)).cumsum()).tolist()
+        self._words.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends))))
+        merged = [self._merge(letters[k]) for k in failing]
+        ends = list(accumulate(4 * len(x) for x in merged))
+        packed = np.fromiter(chain.from_iterable(merged), "<u4").tobytes()
+        self._words.update(zip(map(words.__getitem__, failing), map(packed.__getitem__, map(slice, [0, *ends], ends))))
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
@@ -153,16 +150,17 @@ class Vocabulary:
         # Of each text: stretches between special tokens; of each stretch: its start, then chunks
         # that follow a safe space.
         parts = [[SAFE_SPACE.split(p) for p in self._between.split(t)] for t in texts]
-        found, starts = set(), set()
-        for stretch in chain.from_iterable(parts):
-            starts.add(stretch[0])
-            found.update(islice(stretch, 1, None))
-        pre = {c: [" " + c] if c.isalpha() else PRE_TOKEN.findall(" " + c)
-               for c in found if c not in self._chunks}
+        starts = {p[0] for stretches in parts for p in stretches}
+        found = set(chain.from_iterable(islice(p, 1, None) for p in chain.from_iterable(parts)))
+        found.difference_update(self._chunks)
+        single = [c for c in found if c.isalpha()]
+        pre = {c: PRE_TOKEN.findall(" " + c) for c in found.difference(single)}
         first = {c: PRE_TOKEN.findall(c) for c in starts}
-        words = set(chain.from_iterable(chain(pre.values(), first.values())))
-        self._learn([w for w in words if w not in self._words])
+        alone = [" " + c for c in single]
+        words = set(chain(alone, chain.from_iterable(pre.values()), chain.from_iterable(first.values())))
+        self._learn(list(words.difference(self._words)))
         word, chunk = self._words.__getitem__, self._chunks.__getitem__
+        self._chunks.update(zip(single, map(word, alone)))
         self._chunks.update((c, b"".join(map(word, ws))) for c, ws in pre.items())
         begin = {c: b"".join(map(word, ws)) for c, ws in first.items()}
         out = []
