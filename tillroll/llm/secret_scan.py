@@ -1,113 +1,147 @@
 """Secrets in documents, told from look-alikes by a random forest in built-in expressions.
 
 Candidates are long strings with digits and values assigned to credential
-names. The forest is trained on findings whose form leaves no doubt, then
-written out as conditional expressions, so scanning a corpus is one projection.
+names, short ones and any characters included. A text is split at its
+candidates, so each is judged and masked where it stands. The forest is trained
+on findings whose form leaves no doubt and on made-up ones, then written out as
+conditional expressions, so scanning a corpus is one projection.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.quality_rules import let
 
-CREDENTIAL = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth)"
-# What may stand between a name and its value, and before the name's end.
-ASSIGNS = r"""["'\]]*(?:[=:]+)["'(\[]*"""
+CREDENTIAL = r"(?i:token|secret|passw|pwd|api.?key|access.?key|private.?key|credential|auth)"
+# From a credential's name to its value.
+ASSIGNS = CREDENTIAL + r"""[\w.-]{0,30}["'\]]{0,2}[ \t]{0,3}[=:]{1,2}[ \t]{0,3}["'(\[]{0,2}"""
+# An assigned value ends at a quote, at white space or at the next parameter of an address.
+ASSIGNED = (
+    r"""(?<=[=: \t"'(\[])(?=[^\s"'<>(\[=:,])(?<=[=:][ \t]{0,3}["'(\[]{0,2})(?<=""" + ASSIGNS + ")"
+    r"""[^\s"'<>]+?(?=&[\w.-]{1,40}=|[,;.)\]}]{0,4}(?:["'<>\s]|\z))"""
+)
 PART = r"[\w+/.@%~-]"
-JOINED = CREDENTIAL + r"[\w.-]*" + ASSIGNS + PART
-# A value with the name joined to it, if any. The name of a short credential is no value itself.
-VALUE = rf"(?:([\w.-]+){ASSIGNS})?(?<!{PART})(?![\w.-]*{CREDENTIAL}[\w.-]*{ASSIGNS}\w)({PART}{{6,}}=*)"
-# Passwords are often plain words: their name decides.
-PASSWORD = r"""(?i)(passw|pwd)[\w.-]*["'\]]*[\s=:]+\S+$"""
+LONG = rf"(?<!{PART})(?={PART}*[0-9]){PART}{{11,}}[\w+/%~-]=*"
+CANDIDATE = f"{ASSIGNED}|{LONG}"
 HARMLESS = r"(?i)(example|sample|dummy|test|placeholder|checksum|sha1|sha256|md5|commit|uuid|version)"
-COMMON_WORDS = (
-    "access account admin application class code config content data default document example file "
-    "format group home image index info item key length line link list local mail message model "
-    "name number object order page password path price product project public sample secret server "
-    "service session source state status string system table test text time title token type update "
-    "user value version window word"
-).split()
-# Labelled findings that one forest is trained on at most.
+# Characters around a candidate that may hold its neighbouring words.
+AROUND = 60
+# The most frequent words of the corpus that make up the dictionary.
+DICTIONARY_WORDS = 1000
+# Labelled findings of the corpus that one forest is trained on at most, and made-up ones.
 TRAINING_ROWS = 20_000
+MADE_ROWS = 6_000
 MASK = "[secret]"
 
 
-def candidates(text: str | Column, path: str | Column) -> Column:
-    """Array of possible secrets: ``value``, the words around it, and the document's path."""
-    text, path = (F.col(x) if isinstance(x, str) else x for x in (text, path))
+def split_text(text: Column) -> Column:
+    """``values``: the candidates of a text in order; ``between``: what stands before, between and after them."""
+    text = F.coalesce(text, F.lit(""))
+    return F.struct(F.split(text, CANDIDATE).alias("between"),
+                    F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("values"))
 
-    def pick(words: Column) -> Column:
-        def assigned(i: Column) -> Column:
-            return (F.get(words, i - 1).isin("=", ":", ":=") & F.get(words, i - 2).rlike(CREDENTIAL)
-                    | F.get(words, i - 1).rlike(CREDENTIAL + r"""[\w.-]*["'\]]*[=:]+$""")
-                    | F.get(words, i).rlike(JOINED))
 
-        found = F.filter(
-            F.sequence(F.lit(0), F.size(words) - 1),
-            lambda i: (F.length(F.get(words, i)) >= 12) & F.get(words, i).rlike("[0-9]")
-            | F.coalesce(assigned(i), F.lit(False)),
-        )
+def _findings(parts: Column, path: Column) -> Column:
+    """Each candidate with the text around it and the document's path."""
+    between, values = parts["between"], parts["values"]
+    return F.transform(values, lambda value, k: F.struct(
+        value.alias("value"),
+        F.right(F.concat(F.coalesce(F.get(values, k - 1), F.lit("")), F.get(between, k)), F.lit(AROUND)).alias("before"),
+        F.left(F.get(between, k + 1), F.lit(AROUND)).alias("after"),
+        F.coalesce(path, F.lit("")).alias("path"),
+    ))
 
-        def values(i: Column) -> Column:
-            names, all_values = (F.regexp_extract_all(F.get(words, i), F.lit(VALUE), F.lit(k)) for k in (1, 3))
-            return F.zip_with(names, all_values, lambda name, value: F.struct(
-                value.alias("value"),
-                F.concat_ws(" ", F.get(words, i - 2), F.get(words, i - 1), F.nullif(name, F.lit("")), value).alias("before"),
-                F.coalesce(F.get(words, i + 1), F.lit("")).alias("after"),
-                F.coalesce(path, F.lit("")).alias("path"),
-            ))
 
-        return F.flatten(F.transform(found, values))
+def candidates(text: str | Column, path: str | Column) -> Column:
+    """Array of possible secrets: ``value``, the text ``before`` and ``after`` it, and the document's ``path``."""
+    text, path = (F.col(x) if isinstance(x, str) else x for x in (text, path))
+    return let(split_text(text), lambda parts: _findings(parts, path))
+
 
-    return let(F.split(F.coalesce(text, F.lit("")), r"\s+"), pick)
+def frequent_words(docs: DataFrame, most: int = DICTIONARY_WORDS) -> list[str]:
+    """The words of three letters or more that ``docs`` use most, counted over all texts."""
+    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("length(word) > 2")
+    return [r.word for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()]
 
 
-def features(x: Column) -> dict[str, Column]:
+def features(x: Column, dictionary: list[str]) -> dict[str, Column]:
     """What the forest sees of a candidate, as numbers."""
-    value = x["value"]
+    value, before = x["value"], x["before"]
     size = F.length(value).cast("double")
     change = r"(?<=[a-z])(?=[^a-z])|(?<=[A-Z])(?=[^A-Za-z])|(?<=[0-9])(?=[^0-9])|(?<=[^\w])(?=\w)"
-    known = F.length(F.regexp_replace(F.lower(value), "|".join(COMMON_WORDS), ""))
+    known = F.filter(F.regexp_extract_all(value, F.lit(r"\p{Lu}?\p{Ll}{2,}|\p{Lu}{3,}"), F.lit(0)),
+                     lambda w: F.lower(w).isin(dictionary))
+    near = F.regexp_extract(before, r"(?:\S+\s+){0,2}\S*$", 0)
     return {
         "length": size,
         "transitions": F.regexp_count(value, F.lit(change)) / size,
         "digits": F.regexp_count(value, F.lit("[0-9]")) / size,
-        "dictionary": 1 - known / size,
-        "marks": F.regexp_count(value, F.lit("[@.:/]")).cast("double"),
-        "credential_before": F.regexp_replace(x["before"], r"\S+$", "").rlike(CREDENTIAL).cast("double"),
-        "harmless_near": F.concat_ws(" ", x["before"], x["after"]).rlike(HARMLESS).cast("double"),
+        "dictionary": F.length(F.array_join(known, "")) / size,
+        "marks": F.regexp_count(value, F.lit("[@.:/-]")) / size,
+        "other_characters": F.regexp_count(value, F.lit(r"[^\w@.:/-]")) / size,
+        "assigned": before.rlike(ASSIGNS + "$").cast("double"),
+        "joined": before.rlike(r"""[=:]["'(\[]*$""").cast("double"),
+        "credential_near": near.rlike(CREDENTIAL).cast("double"),
+        "harmless_near": F.concat_ws(" ", near, F.regexp_extract(x["after"], r"^\s*\S*", 0)).rlike(HARMLESS).cast("double"),
         "harmless_path": x["path"].rlike(HARMLESS).cast("double"),
     }
 
 
+def made_findings(spark: SparkSession, dictionary: list[str], rows: int = MADE_ROWS) -> DataFrame:
+    """Made-up findings with their ``label``: credentials as people write them, and what only looks like one."""
+    words = F.array(*map(F.lit, dictionary or ["word"]))
+    one, two = (F.get(words, F.pmod(F.xxhash64("id", F.lit(k)), F.size(words)).cast("int")) for k in (1, 2))
+    code = F.sha2(F.col("id").cast("string"), 256)
+    mixed = F.regexp_replace(F.base64(F.unhex(code)), "[+/=]", "x")
+    size = F.pmod(F.xxhash64("id"), F.lit(13)).cast("int") + 4
+    day = F.date_format(F.timestamp_seconds(F.col("id") * 7_654_321 % 2_000_000_000), "yyyy-MM-dd'T'HH:mm")
+    number = (F.col("id") % 997).cast("string")
+    secrets = [
+        ("password: ", F.left(mixed, size)), ("password=", F.concat(one, two)), ("PASSWORD=", F.left(mixed, size)), ("PASSWORD=", one),
+        ("pwd: ", F.concat(F.left(one, size), number)), ("password = ", F.translate(F.left(mixed, size + 4), "ABCDEabcde", "$&!@#%*?^~")),
+        ('"api_key": "', F.left(code, size * 4)), ("secret=", F.left(mixed, size * 3)), ('token = "', F.left(code, size + 24)),
+    ]
+    others = [
+        ("Password: ", one), ("Token: ", one), ("author: ", F.initcap(one)), ("your password ", day), ("secret since ", day),
+        ("commit ", F.left(code, F.lit(40))), ("see ", F.concat_ws("/", F.lit("docs"), one, two, number)),
+        ("write to ", F.concat(one, number, F.lit("@mail."), two, F.lit(".com"))),
+    ]
+    forms = F.array(*[F.struct(F.concat(one, F.lit(f" {name}"), value, F.lit('" ' if name.endswith('"') else " "), two).alias("text"),
+                               F.lit(label).alias("label"))
+                      for group, label in ((secrets, 1.0), (others, 0.0)) for name, value in group])
+    made = spark.range(rows).select(F.get(forms, (F.col("id") % (len(secrets) + len(others))).cast("int")).alias("x"))
+    return made.select(F.explode(candidates(F.col("x.text"), F.lit(""))).alias("finding"), "x.label")
+
+
 def labelled_findings(docs: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """Candidates whose form decides: ``finding`` and ``label`` (1 secret, 0 not).
 
     Random-looking values assigned to a credential name are secrets; addresses,
-    plain numbers, placeholders and values near harmless names are not. The
-    rest stays unlabelled. At most ``rows`` findings are taken.
+    plain numbers, dates, placeholders and values near harmless names are not.
+    The rest stays unlabelled. At most ``rows`` findings are taken.
     """
     found = docs.select(F.explode(candidates("text", "source")).alias("finding"))
     value, before = F.col("finding.value"), F.col("finding.before")
-    harmless = value.rlike(r"@|^[0-9.:+-]*$|://|^(.)\1+$") | before.rlike(HARMLESS)
-    secret = before.rlike(CREDENTIAL) & value.rlike(r"^[\w+/-]{20,}=*$") & value.rlike("[0-9].*[0-9]")
+    harmless = value.rlike(r"@\w+[.]\w|^[0-9.:TZ+-]*$|://|^(.)\1+$") | F.concat(F.right(before, F.lit(20)), value).rlike(HARMLESS)
+    secret = before.rlike(ASSIGNS + "$") & value.rlike(r"^[\w+/-]{20,}=*$") & value.rlike("[0-9].*[0-9]")
     return (found.withColumn("label", F.when(harmless, 0.0).when(secret, 1.0))
             .where("label is not null").limit(rows))
 
 
-def fit_forest(findings: DataFrame, trees: int = 20, depth: int = 5) -> RandomForestClassificationModel | None:
-    """A forest for labelled ``finding`` structs; None if they do not hold both labels."""
-    data = findings.select("label", *[c.alias(n) for n, c in features(F.col("finding")).items()])
-    data = data.checkpoint()
-    if data.select("label").distinct().count() < 2:
-        return None
-    names = [c for c in data.columns if c != "label"]
+def fit_forest(findings: DataFrame, dictionary: list[str], trees: int = 20,
+               depth: int = 6) -> RandomForestClassificationModel:
+    """A forest for labelled ``finding`` structs, with made-up ones beside them."""
+    findings = findings.select("finding", "label").union(made_findings(findings.sparkSession, dictionary))
+    seen = features(F.col("finding"), dictionary)
+    data = findings.select("label", *[c.alias(n) for n, c in seen.items()]).checkpoint()
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7).fit(
-        VectorAssembler(inputCols=names, outputCol="features").transform(data))
+        VectorAssembler(inputCols=list(seen), outputCol="features").transform(data))
 
 
 def forest_score(model: RandomForestClassificationModel, values: Column) -> Column:
@@ -124,35 +158,39 @@ def forest_score(model: RandomForestClassificationModel, values: Column) -> Colu
     return sum(votes[1:], votes[0]) / len(votes)
 
 
+def _judge(docs: DataFrame, findings: DataFrame | None, result: Callable[[Column, Column], Column]) -> Column:
+    """``result(parts, scores)`` for each text: its parts, and the score of every candidate."""
+    dictionary = frequent_words(docs)
+    model = fit_forest(labelled_findings(docs) if findings is None else findings, dictionary)
+
+    def score(x: Column) -> Column:
+        return let(F.array(*features(x, dictionary).values()), lambda values: forest_score(model, values))
+
+    return let(split_text(F.col("text")), lambda parts: let(
+        F.transform(_findings(parts, F.col("source")), score), lambda scores: result(parts, scores)))
+
+
 def scan(docs: DataFrame, findings: DataFrame | None = None, into: str = "secrets") -> DataFrame:
     """Add the array ``into`` of secrets: ``value`` and ``score`` (share of trees in favour).
 
     ``findings`` are labelled findings to train on; by default those of ``docs``
-    whose form decides. Without both kinds of labels, every value assigned to a
-    credential name counts. Null texts have no secrets.
+    whose form decides. Null texts have no secrets; one that is written twice
+    is listed twice. A column already called ``into`` is replaced.
     """
-    model = fit_forest(labelled_findings(docs) if findings is None else findings)
-
-    def judge(x: Column) -> Column:
-        seen = features(x)
-        score = seen["credential_before"] if model is None else let(
-            F.array(*seen.values()), lambda values: forest_score(model, values))
-        named = x["before"].rlike(PASSWORD) & ~x["before"].rlike(HARMLESS)
-        return F.struct(x["value"].alias("value"), F.when(named, 1.0).otherwise(score).alias("score"))
-
-    judged = F.transform(candidates("text", "source"), judge)
-    return docs.withColumn(into, F.filter(judged, lambda x: x["score"] > 0.5))
+    return docs.withColumn(into, _judge(docs, findings, lambda parts, scores: F.filter(
+        F.zip_with(parts["values"], scores, lambda value, score: F.struct(value.alias("value"), score.alias("score"))),
+        lambda x: x["score"] > 0.5)))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
-    """One row per document and secret found: its fingerprint, length, count and score."""
+    """One row per secret found in a document: its fingerprint, length and score."""
     found = scan(docs.select("doc_id", "text", "source")).select("doc_id", F.explode("secrets").alias("x"))
     return found.select("doc_id", F.sha2("x.value", 256).alias("secret_sha256"),
                         F.length("x.value").alias("n_chars"), F.col("x.score").alias("score"))
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with every secret in ``text`` replaced by ``[secret]``, columns unchanged."""
-    found = scan(docs, into="_secrets")
-    masked = F.aggregate("_secrets", F.col("text"), lambda t, x: F.replace(t, x["value"], F.lit(MASK)))
-    return found.withColumn("text", masked).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents with every secret in ``text`` replaced by ``[secret]`` where it stands, columns unchanged."""
+    masked = _judge(docs, None, lambda parts, scores: F.array_join(F.transform(parts["between"], lambda x, k: F.concat(
+        x, F.when(F.get(scores, k) > 0.5, MASK).otherwise(F.coalesce(F.get(parts["values"], k), F.lit(""))))), ""))
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))
