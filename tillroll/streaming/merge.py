@@ -196,10 +196,9 @@ def merge_lines_into_invoices(spark: SparkSession, table_dir: str, clean_lines:
     if parts is not None and store.batch_done(spark, versions, batch_id):
         return read_invoice_state(spark, table_dir)
     parts = parts or {}
-    incoming = invoice_state(clean_lines).withColumn(INVOICE_PART_KEY, invoice_block())
-    touched = sorted(r[0] for r in incoming.select(INVOICE_PART_KEY).distinct().collect())
+    touched = sorted(r[0] for r in clean_lines.select(invoice_block()).distinct().collect())
     old = [parts[k] for k in touched if k in parts]
-    merged = incoming.drop(INVOICE_PART_KEY)
+    merged = invoice_state(clean_lines)
     if old:
         merged = merge_invoice_state(store.read_parts(spark, old, INVOICE_STATE), merged)
     target = store.new_attempt_dir(f"{table_dir}/parts")
