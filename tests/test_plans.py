@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from tillroll.operators import prices, retail as ops, timeseries as ts
+from tillroll.functions.joins import gather_by_key
+from tillroll.operators import prices, quality, retail as ops, timeseries as ts
 from tillroll.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -106,3 +107,18 @@ def test_approx_profile_is_one_pass_and_rollups_combine_map_side(lines, voids):
     invoices = ops.build_invoices(ops.clean_transactions(lines, voids))
     plan = plan_text(ops.customer_summary(ops.regular_invoices(invoices)))
     assert "partial_count" in plan and "partial_sum" in plan and "partial_min" in plan
+
+
+def test_lines_are_not_grouped_before_their_shuffle(lines):
+    clean = lines.selectExpr("*", "cast(null as string) as invoice_status")
+    for df in (ops.build_invoices(clean), quality.deduplicate_lines(lines)):
+        # The plan is printed from the top down.
+        above, below = plan_text(df).split("Exchange hashpartitioning")
+        assert "Aggregate" in above and "Aggregate" not in below
+
+
+def test_gathered_partitions_follow_the_number_of_rows(spark):
+    n = 10 * spark.sparkContext.defaultParallelism
+    df = gather_by_key(spark.range(n * 7).selectExpr("id % 1000 as k"), "k", rows=7)
+    assert df.rdd.getNumPartitions() == n
+    assert df.selectExpr("k", "spark_partition_id() as p").distinct().count() == min(1000, n * 7)

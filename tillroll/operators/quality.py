@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import AMOUNT_TYPE
-from tillroll.functions.joins import join_dimension
+from tillroll.functions.joins import gather_by_key, join_dimension
 from tillroll.sources.schemas import LINE_COLUMNS
 
 WORKBOOK_COLUMNS = [c for c in LINE_COLUMNS if c != "loaded_at"]
@@ -27,10 +27,10 @@ def deduplicate_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct workbook line, with its first load time and copy count.
 
     Grouping treats nulls as equal, so two lines that differ only in being
-    null in the same columns collapse. Partial aggregation merges copies
-    before the shuffle.
+    null in the same columns collapse. The lines of an invoice are shuffled
+    together, where they compress well.
     """
-    return lines.groupBy(*WORKBOOK_COLUMNS).agg(
+    return gather_by_key(lines, "invoice_no", "invoice_date").groupBy(*WORKBOOK_COLUMNS).agg(
         F.min("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("copies"),
     )
