@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tests.conftest import assert_same_rows, duck_query
@@ -43,6 +44,15 @@ def test_rare_items_get_exact_partners(spark):
     assert {(*r[:4], round(r[4], 12)) for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("most_sums", [similarity.MOST_SUMS, 0])
+def test_pairs_are_added_up_before_they_are_shuffled(monkeypatch, most_sums):
+    monkeypatch.setattr(similarity, "MOST_SUMS", most_sums)
+    monkeypatch.setattr(similarity, "ROWS_OUT", 2)
+    baskets = pa.RecordBatch.from_arrays([pa.array([[0, 2, 3], [], [2, 3], [1]] * 50)], ["ids"])
+    rows = [tuple(r.values()) for out in similarity.pair_counts(iter([baskets, baskets]), 4) for r in out.to_pylist()]
+    assert rows == [(0, 0, 100), (0, 2, 100), (0, 3, 100), (1, 1, 100), (2, 2, 200), (2, 3, 200), (3, 3, 200)]
+
+
 def sales(spark, rows):
     return spark.createDataFrame(
         [(code, dt.datetime.fromisoformat(day), units, 1.0) for code, day, units in rows],
