@@ -166,6 +166,23 @@ def test_differencing_and_arima_search(spark):
     assert fc[0]["forecast"] == pytest.approx(50.0, abs=1.0)
 
 
+def test_order_search_works_out_errors_and_roots_in_few_steps(monkeypatch):
+    rng = np.random.default_rng(3)
+    w = rng.normal(size=60)
+    for p, q in [(0, 1), (2, 2), (1, 3), (0, 5), (1, 7)]:
+        phi, theta = rng.uniform(-0.4, 0.4, p), rng.uniform(-0.4, 0.4, q)
+        errors: list[float] = []
+        for t in range(p, len(w)):
+            errors.append(w[t] - 0.1 - sum(phi[i] * (w[t - 1 - i] - 0.1) for i in range(p))
+                          - sum(theta[j] * errors[-1 - j] for j in range(min(q, t - p))))
+        assert arima.css_residuals(w, phi, theta, 0.1) == pytest.approx(errors, abs=1e-12)
+    cases = [rng.normal(size=n) * 0.6 for n in range(6) for _ in range(50)]
+    want = [all(abs(z) > 1.01 for z in np.roots([*(-c[::-1]), 1.0])) for c in cases]
+    # Finding all roots of each candidate took much of the search.
+    monkeypatch.setattr(np, "roots", None)
+    assert [arima._roots_ok(c, -1.0) for c in cases] == want
+
+
 def test_latest_bar_wins_in_any_order(spark):
     schema = ("symbol string, date date, open double, high double, low double, close double, "
               "volume bigint, adj_close double, loaded_at timestamp_ntz")

@@ -68,15 +68,18 @@ def ndiffs(x: np.ndarray, max_d: int = 2) -> tuple[int, float | None]:
 
 
 def _roots_ok(coef: np.ndarray, sign: float) -> bool:
-    """True when 1 + sign * sum c_i z^i has every root outside |z| = 1.01."""
-    if len(coef) == 0 or not np.any(coef):
-        return True
-    poly = np.concatenate(([1.0], sign * coef))[::-1]
-    while len(poly) > 1 and poly[0] == 0:
-        poly = poly[1:]
-    if len(poly) <= 1:
-        return True
-    return bool(np.min(np.abs(np.roots(poly))) > 1.01)
+    """True when 1 + sign * sum c_i z^i has every root outside |z| = 1.01.
+
+    Tested by the step-down recursion: every partial autocorrelation of the
+    polynomial, scaled to the unit circle, must lie between -1 and 1.
+    """
+    phi = [-sign * c * 1.01 ** (i + 1) for i, c in enumerate(coef.tolist())]
+    while phi:
+        last = phi.pop()
+        if not -1.0 < last < 1.0:
+            return False
+        phi = [(x + last * y) / (1.0 - last * last) for x, y in zip(phi, reversed(phi))]
+    return True
 
 
 def css_residuals(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, mu: float) -> np.ndarray:
@@ -92,13 +95,25 @@ def css_residuals(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, mu: float)
         a -= phi[i] * z[p - 1 - i:n - 1 - i]
     if q == 0:
         return a
-    th = theta.tolist()
-    e = a.tolist()
-    for t in range(len(e)):
-        v = e[t]
-        for j in range(min(q, t)):
-            v -= th[j] * e[t - 1 - j]
-        e[t] = v
+    e = []
+    # The last errors are kept by name: this loop takes most of the time of an order search.
+    e1 = e2 = e3 = e4 = e5 = 0.0
+    if q <= 2:
+        t1, t2 = theta.tolist() + [0.0] * (2 - q)
+        for v in a.tolist():
+            e1, e2 = v - t1 * e1 - t2 * e2, e1
+            e.append(e1)
+    elif q <= 5:
+        t1, t2, t3, t4, t5 = theta.tolist() + [0.0] * (5 - q)
+        for v in a.tolist():
+            e1, e2, e3, e4, e5 = v - t1 * e1 - t2 * e2 - t3 * e3 - t4 * e4 - t5 * e5, e1, e2, e3, e4
+            e.append(e1)
+    else:
+        th = theta.tolist()
+        for t, v in enumerate(a.tolist()):
+            for j in range(min(q, t)):
+                v -= th[j] * e[t - 1 - j]
+            e.append(v)
     return np.asarray(e)
 
 
