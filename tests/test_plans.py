@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tillroll.functions.joins import gather_by_key
-from tillroll.operators import prices, quality, retail as ops, timeseries as ts
+from tillroll.operators import prices, quality, recommend, retail as ops, timeseries as ts
 from tillroll.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -117,6 +117,11 @@ def test_lines_are_not_grouped_before_their_shuffle(lines):
         assert "Aggregate" in above and "Aggregate" not in below
 
 
+def test_rated_lines_are_not_grouped_before_their_shuffle(lines):
+    below = plan_text(recommend.implicit_ratings(lines)).split("Exchange hashpartitioning(customer_id")[1]
+    assert "partial_sum" not in below
+
+
 def test_gathered_partitions_follow_the_number_of_rows(spark):
     n = 10 * spark.sparkContext.defaultParallelism
     df = gather_by_key(spark.range(n * 7).selectExpr("id % 1000 as k"), "k", rows=7)
