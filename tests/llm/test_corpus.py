@@ -178,6 +178,20 @@ def test_repeated_passages_with_a_word_put_in(spark):
     assert {r.doc_id for r in found} == {1, 2} and len({r.passage_id for r in found}) == 1
 
 
+def test_texts_are_read_once_to_compare_their_passages(spark, monkeypatch):
+    plans, keep = [], repeated_passages.stored
+
+    def stored(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return keep(rows)
+
+    monkeypatch.setattr(repeated_passages, "stored", stored)
+    docs = spark.createDataFrame([(k, prose(30, 60)) for k in range(3)], "doc_id long, text string")
+    assert repeated_passages.repeated_passages(docs).count() == 3
+    # Once for the anchors, once to compare passages and once for the windows left over.
+    assert sum(p.count("LogicalRDD") for p in plans) == 3
+
+
 def test_frequent_lines_do_not_hide_repeated_passages(spark):
     # An earlier document has only the line in the middle of each passage.
     rows = []
