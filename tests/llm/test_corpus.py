@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -148,6 +149,16 @@ def test_near_copy_classes_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root))
 
 
+def test_marks_rule_out_most_texts_just_beyond_the_limit():
+    # Two texts of 146 runs that differ in 38; texts as alike as the limit differ in 32 at most.
+    rng, passed = np.random.default_rng(3), 0
+    for _ in range(400):
+        runs = rng.integers(0, 2**64, 165, np.uint64)
+        one, other = (near_copies.parity_mark(x).view("uint8") for x in (runs[:146], runs[19:]))
+        passed += int(np.bitwise_count(one ^ other).sum()) <= 32
+    assert passed <= 16
+
+
 def test_components_match_brute_force(spark):
     rng = random.Random(2)
     links = [(rng.randint(0, 300), rng.randint(0, 300)) for _ in range(220)] + [(k, k + 1) for k in range(400, 440)]
