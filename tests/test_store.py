@@ -115,6 +115,17 @@ def test_void_after_line_updates_status(spark):
     assert out.where(F.col("invoice_no") == "9").count() == 1
 
 
+def test_void_known_before_its_lines_rewrites_nothing(spark):
+    table = os.path.join(fresh_dir(), "clean")
+    voids = spark.createDataFrame([("9", dt.datetime(2021, 3, 1), None)], INVOICE_VOIDS)
+    batch = spark.createDataFrame([line("9", "A", 1, 1, 1), line("8", "A", 1, 1, 1)], INVOICE_LINES)
+    merge.apply_line_batch(spark, table, batch, voids, "l1")
+    before = store.current_parts(spark, table)
+    out = merge.apply_void_batch(spark, table, voids, "v1")
+    assert store.current_parts(spark, table) == before
+    assert {r["invoice_no"]: r["invoice_status"] for r in out.collect()} == {"9": "Cancelled", "8": None}
+
+
 def test_late_line_rewrites_only_its_block_of_invoices(spark):
     table = os.path.join(fresh_dir(), "invoices")
     voids = spark.createDataFrame([], INVOICE_VOIDS)

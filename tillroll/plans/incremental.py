@@ -8,14 +8,15 @@ invoices touched by the late lines change.
 arrival order, one period (by ``loaded_at`` and ``voided_at``) at a time:
 new lines are appended cleaned against the voids known so far, and new
 voids update the status of lines already stored. Each period is one
-tagged batch, so rerunning the job skips what was already applied.
+tagged batch, so rerunning the job skips what was already applied. The
+export is split by period in one pass, so that no batch reads all of it.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import retail as retail_ops
@@ -24,6 +25,8 @@ from tillroll.sources import store, tables
 from tillroll.streaming import merge
 
 DEFAULT_CUTOFF = datetime(2022, 1, 1)
+# Partition column of lines split by the period in which they were loaded.
+PERIOD = "_period"
 
 
 def upsert_invoices(spark: SparkSession, data_dir: str,
@@ -52,25 +55,29 @@ def incremental_clean_lines(spark: SparkSession, data_dir: str, period: str = "m
     voids = tables.invoice_voids(spark, data_dir)
     key = store.fingerprint(spark, [tables.table_path(data_dir, "invoice_lines"),
                                     tables.table_path(data_dir, "invoice_voids")])
-    table_dir = f"{store.store_root(spark)}/incremental/{key}/cleaned_lines_{period}"
+    root = f"{store.store_root(spark)}/incremental/{key}"
+    table_dir = f"{root}/cleaned_lines_{period}"
 
-    def in_period(df: DataFrame, col: str, start: datetime) -> DataFrame:
-        p = F.date_trunc(period, F.col(col).cast("timestamp"))
-        return df.where(p == F.lit(start))
+    def starts(col: str) -> Column:
+        return F.date_trunc(period, F.col(col).cast("timestamp"))
 
     line_periods = _periods(lines, "loaded_at", period)
     void_periods = _periods(voids, "voided_at", period)
+    if line_periods:
+        split = store.materialize(
+            spark, f"{root}/lines_by_{period}",
+            lambda: lines.withColumn(PERIOD, starts("loaded_at").cast("date")), partition_by=[PERIOD])
     current = None
     for start in sorted(set(line_periods) | set(void_periods)):
         tag = f"{start:%Y%m%d}"
         seen = voids.where(F.date_trunc(period, F.col("voided_at").cast("timestamp")) <= F.lit(start))
         if start in line_periods:
             current = merge.apply_line_batch(
-                spark, table_dir, in_period(lines, "loaded_at", start), seen, f"lines{tag}"
+                spark, table_dir, split.where(F.col(PERIOD) == F.lit(start.date())).drop(PERIOD), seen, f"lines{tag}"
             )
         if start in void_periods:
             applied = merge.apply_void_batch(
-                spark, table_dir, in_period(voids, "voided_at", start), f"voids{tag}"
+                spark, table_dir, voids.where(starts("voided_at") == F.lit(start)), f"voids{tag}"
             )
             current = applied if applied is not None else current
     if current is None:

@@ -258,6 +258,7 @@ def apply_void_batch(spark: SparkSession, table_dir: str, voids: DataFrame,
                      batch_id: str) -> DataFrame | None:
     """Mark stored lines of newly voided invoices 'Cancelled', rewriting only their parts.
 
+    Parts whose lines of these invoices are all marked already stay as they are.
     A void only ever sets a status, so reapplying it, or applying voids in
     another order, changes nothing further.
     """
@@ -271,7 +272,8 @@ def apply_void_batch(spark: SparkSession, table_dir: str, voids: DataFrame,
         voids.select("invoice_no").where(F.col("invoice_no").isNotNull()).distinct()
         .withColumn("_void", F.lit(True))
     )
-    current = store.read_parts(spark, parts, CLEAN_LINES_STORED)
+    current = store.read_parts(spark, parts, CLEAN_LINES_STORED).where(
+        ~F.col("invoice_status").eqNullSafe("Cancelled"))
     hit = join_dimension(current, numbers.select("invoice_no"), "invoice_no", "left_semi")
     touched = sorted(r[PART_COL] for r in hit.select(PART_COL).distinct().collect())
     kept = [p for p in parts if p not in set(touched)]
